@@ -1,0 +1,16 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
+
+    Used for lookup tables (teams, seasons) whose size is small by nature but
+    not guaranteed; above the bound the join falls back to a shuffle join and
+    AQE decides at run time.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
