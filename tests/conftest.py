@@ -31,7 +31,8 @@ def scratch():
 
 @pytest.fixture(scope="session")
 def spark(scratch):
-    conf = {"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")}
+    conf = {"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.driver.memory": "12g"}
     session = build_session("local[8]", "courtside-tests", shuffle_partitions=8, conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and \
