@@ -70,3 +70,20 @@ def run_token() -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/courtside/{purpose}/{run_token()}"
+
+
+def ship_by_value(*modules) -> None:
+    """Serialize the code of ``modules`` into the tasks that call it.
+
+    Functions that run in Python workers (``mapInPandas``, ``applyInPandas``)
+    are normally pickled by reference, which needs the package installed on
+    every executor. Registering their modules by value ships the code with
+    the task instead, so a job also runs where only the driver has it.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
