@@ -19,7 +19,8 @@ REGULAR_SEASON = "Regular Season"
 
 
 def typed_game_rows(game_log: DataFrame, season_type: str | None = REGULAR_SEASON,
-                    seasons: list[str] | None = None) -> DataFrame:
+                    seasons: list[str] | None = None,
+                    keep_columns: tuple[str, ...] = ()) -> DataFrame:
     """Landed team rows of one season type, typed as the games table stores them.
 
     GAME_ID loses its leading zeros, SEASON_ID becomes bigint, GAME_DATE a date
@@ -37,7 +38,7 @@ def typed_game_rows(game_log: DataFrame, season_type: str | None = REGULAR_SEASO
     }
     return rows.select(normalize_game_id("GAME_ID").alias("GAME_ID"),
                        *[typed.get(c, F.col(c)).alias(c) for c in GAME_SIDE_COLUMNS],
-                       F.col("landed_at"))
+                       F.col("landed_at"), *[F.col(c) for c in keep_columns])
 
 
 def latest_game_rows(typed_rows: DataFrame) -> DataFrame:
@@ -143,3 +144,6 @@ BOX_SCORES_FIRST_THREE_GAMES_SQL = f"""WITH {GAMES_CTE_SQL},
 first_games AS (SELECT GAME_ID FROM games ORDER BY CAST(GAME_ID AS BIGINT) LIMIT 3),
 lines AS (SELECT DISTINCT * FROM (SELECT {_BOX_SELECT_SQL} FROM box_scores))
 SELECT * FROM lines WHERE GAME_ID IN (SELECT GAME_ID FROM first_games)"""
+
+# Distinct normalized box lines of every season type, published or not.
+BOX_LINES_SQL = f"SELECT DISTINCT * FROM (SELECT {_BOX_SELECT_SQL} FROM box_scores)"

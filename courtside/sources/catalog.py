@@ -61,6 +61,14 @@ def list_objects(spark: SparkSession, root: str) -> list[tuple[str, str]]:
     return sorted(out)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system the session can reach."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(conf).exists(hpath)
+
+
 def register_parquet_datasets(spark: SparkSession, root: str, database: str) -> DataFrame:
     """Register each ``<name>.parquet`` object under ``root`` as table ``name``.
 
