@@ -20,7 +20,8 @@ def normalize_game_id(c: str | Column) -> Column:
     Equal to reading the id as an integer and writing it back, without failing
     on text that is not a number. A run of zeros keeps one zero.
     """
-    return F.regexp_replace(_col(c), r"^0+(?=.)", "")
+    trimmed = F.ltrim(_col(c), F.lit("0"))
+    return F.when((trimmed == F.lit("")) & (_col(c) != F.lit("")), F.lit("0")).otherwise(trimmed)
 
 
 def request_game_id(c: str | Column) -> Column:

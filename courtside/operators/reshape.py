@@ -79,3 +79,17 @@ def game_sides(games: DataFrame) -> DataFrame:
             F.col(f"TEAM_ID_{other}").alias("opp_team_id"),
             F.col(f"PTS_{other}").alias("opp_points"))
     return games.select(F.inline(F.array(side("AG", "HG"), side("HG", "AG"))))
+
+
+def append_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column missing from a frame is null there."""
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
+def cast_present_columns(df: DataFrame, columns: list[str], to: str = "string") -> DataFrame:
+    """Cast the listed columns that exist in ``df``; absent ones are skipped."""
+    present = {c: F.col(c).cast(to) for c in columns if c in df.columns}
+    return df.withColumns(present) if present else df

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from courtside.plans.reports import decided_sides
 from courtside.plans.warehouse import LandedData
+from courtside.session import checkpoint_root
 
 PRIOR_FEATURES = ["prior_games", "prior_win_pct", "prior_avg_points", "prior_avg_allowed"]
 
@@ -58,10 +59,14 @@ def home_win_examples(games: DataFrame) -> DataFrame:
 def home_win_model(games: DataFrame, holdout_seasons: int = 1) -> DataFrame:
     """Fit a logistic model on earlier seasons; predict the latest ``holdout_seasons``.
 
+    The examples (one row per game) are checkpointed once, because the
+    optimizer reads its input on every iteration.
+
     Returns the held-out games with the predicted home-win probability and the
     actual result.
     """
-    examples = home_win_examples(games)
+    checkpoint_root(games.sparkSession)
+    examples = home_win_examples(games).checkpoint(eager=True)
     cut = examples.select(F.max("season_id")).first()[0] - holdout_seasons
     features = [p + c for p in ("home_", "away_") for c in PRIOR_FEATURES]
     pipeline = Pipeline(stages=[
@@ -89,7 +94,8 @@ def player_season_rates(fact: DataFrame) -> DataFrame:
 
 def player_archetypes(fact: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Cluster player seasons by standardized per-minute scoring, rebounding and passing."""
-    rates = player_season_rates(fact)
+    checkpoint_root(fact.sparkSession)
+    rates = player_season_rates(fact).checkpoint(eager=True)
     cols = ["pts_per_min", "reb_per_min", "ast_per_min"]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw"),

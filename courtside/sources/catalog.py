@@ -135,9 +135,3 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         return table_exists(self.spark, self.qualified(name))
-
-
-def with_columns_cast(df: DataFrame, casts: dict[str, str]) -> DataFrame:
-    """Cast the listed columns that exist in ``df``; absent ones are skipped."""
-    present = {c: F.col(c).cast(t) for c, t in casts.items() if c in df.columns}
-    return df.withColumns(present) if present else df
