@@ -42,3 +42,19 @@ def test_conflicting_versions_fail_the_ingest(spark):
     games = warehouse.LandedData(spark, tables_dir("odd")).games
     with pytest.raises(Exception, match="same time for one game and team"):
         games.count()
+
+
+@pytest.mark.parametrize("name,build,sql", [
+    ("dim_players", warehouse.build_dim_players, models.DIM_PLAYERS_SQL),
+    ("dim_teams", warehouse.build_dim_teams, models.DIM_TEAMS_SQL),
+], ids=["dim_players", "dim_teams"])
+def test_dimensions_keep_every_odd_row(spark, duck, name, build, sql):
+    """Repeated and stale master-list rows are all kept, names untouched."""
+    root = tables_dir("odd")
+    assert_matches_sql(build(spark, root), duck(root), sql)
+
+
+def test_distinct_box_lines_on_odd_rows(spark, duck):
+    root = tables_dir("odd")
+    lines = ingest.normalize_box_lines(warehouse.LandedData(spark, root).read("box_scores"))
+    assert_matches_sql(lines.dropDuplicates(), duck(root), ingest.BOX_LINES_SQL)
