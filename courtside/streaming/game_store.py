@@ -43,11 +43,18 @@ class GameStore:
         return self.spark.createDataFrame([], like.schema)
 
     def merge(self, landed_rows: DataFrame) -> DataFrame:
-        """Fold landed game rows into the store; returns the rewritten seasons' versions."""
+        """Fold landed game rows into the store; returns the rewritten seasons' versions.
+
+        The batch's seasons (a handful of values, bounded by the calendar) are
+        read once and become a partition filter, so only those seasons' stored
+        versions are scanned.
+        """
         typed = ingest.typed_game_rows(landed_rows, keep_columns=(PARTITION,))
-        incoming = ingest.latest_game_rows(typed)
-        seasons = incoming.select(PARTITION).distinct()
-        current = self._stored_versions(incoming).join(seasons, PARTITION, "left_semi")
+        incoming = ingest.latest_game_rows(typed).checkpoint(eager=True)
+        touched = self.touched_seasons(incoming)
+        if not touched:
+            return incoming
+        current = self._stored_versions(incoming).where(F.col(PARTITION).isin(touched))
         merged = ingest.latest_game_rows(current.unionByName(incoming)).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(PARTITION).parquet(self.versions_path))
@@ -56,6 +63,10 @@ class GameStore:
               .partitionBy(PARTITION).parquet(self.games_path))
         return merged
 
+    @staticmethod
+    def touched_seasons(rows: DataFrame) -> list[str]:
+        return sorted(r[0] for r in rows.select(PARTITION).distinct().collect())
+
     # -- batches with a ledger ------------------------------------------------
     def applied(self, batch_id: str) -> bool:
         if not path_exists(self.spark, self.ledger_path):
@@ -82,6 +93,6 @@ class GameStore:
         """The games table: one wide row per regular-season game."""
         return self.spark.read.parquet(self.games_path).select(*GAMES_COLUMNS)
 
-    def games_in(self, seasons: DataFrame) -> DataFrame:
+    def games_in(self, seasons: list[str]) -> DataFrame:
         """Games of the given landing seasons only (partition-pruned)."""
-        return self.spark.read.parquet(self.games_path).join(seasons, PARTITION, "left_semi")
+        return self.spark.read.parquet(self.games_path).where(F.col(PARTITION).isin(seasons))

@@ -14,7 +14,7 @@ from courtside.functions.expressions import nan_to_null
 from courtside.plans import ingest, models
 from courtside.schemas import BOX_SCORES_DDL, GAME_LOG_DDL
 from courtside.sources.catalog import path_exists
-from courtside.streaming.game_store import PARTITION, GameStore
+from courtside.streaming.game_store import GameStore
 
 
 def _drain(writer, checkpoint: str) -> None:
@@ -55,7 +55,9 @@ def team_season_stats_stream(spark: SparkSession, landing: str, seasons: DataFra
 
     def publish(batch: DataFrame, _: int) -> None:
         merged = store.merge(batch)
-        touched = merged.select(PARTITION).distinct()
+        touched = store.touched_seasons(merged)
+        if not touched:
+            return
         union = models.games_union(store.games_in(touched))
         report = models.rpt_team_season_stats(union, seasons)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
