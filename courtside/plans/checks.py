@@ -87,11 +87,27 @@ def stat_range_violations(fact: DataFrame, ranges: dict | None = None) -> DataFr
 
 
 def relationship_violations(fact: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Fact rows whose player or team is missing from its dimension."""
-    def orphan(col: str, parent: DataFrame) -> DataFrame:
-        return ops.orphans(fact, col, parent, col).select(
-            F.lit(col).alias("column_name"), F.col(col).alias("value"), "game_id")
-    return orphan("player_id", players).unionByName(orphan("team_id", teams))
+    """Fact rows whose player or team is missing from its dimension.
+
+    One pass over the fact: left joins to the distinct keys of both
+    dimensions flag each row, and a generator emits one output row per
+    missing reference.
+    """
+    player_keys = players.select(F.col("player_id").alias("_pid")).distinct() \
+                         .withColumn("_player_known", F.lit(True))
+    team_keys = teams.select(F.col("team_id").alias("_tid")).distinct() \
+                     .withColumn("_team_known", F.lit(True))
+    flagged = (fact.select("game_id", "player_id", "team_id")
+               .join(player_keys, F.col("player_id") == F.col("_pid"), "left")
+               .join(team_keys, F.col("team_id") == F.col("_tid"), "left"))
+    player_orphan = F.col("player_id").isNotNull() & F.col("_player_known").isNull()
+    team_orphan = F.col("team_id").isNotNull() & F.col("_team_known").isNull()
+    cells = [F.struct(F.lit("player_id").alias("column_name"), F.col("player_id").alias("value"),
+                      F.col("game_id"), player_orphan.alias("_bad")),
+             F.struct(F.lit("team_id").alias("column_name"), F.col("team_id").alias("value"),
+                      F.col("game_id"), team_orphan.alias("_bad"))]
+    return (flagged.where(player_orphan | team_orphan).select(F.inline(F.array(*cells)))
+                   .where(F.col("_bad")).drop("_bad"))
 
 
 def both_sides_violations(fact: DataFrame) -> DataFrame:
