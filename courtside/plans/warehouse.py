@@ -34,13 +34,20 @@ class LandedData:
     def players_fact(self) -> DataFrame:
         return ingest.build_players_fact(self.read("box_scores"), self.games.select("GAME_ID"))
 
+    @cached_property
+    def distinct_box_lines(self) -> DataFrame:
+        return ingest.normalize_box_lines(self.read("box_scores")).dropDuplicates()
+
     @cached_property
     def games_union(self) -> DataFrame:
         return models.games_union(self.games)
 
     @cached_property
     def int_player_game_stats(self) -> DataFrame:
-        return models.int_player_game_stats(self.players_fact, self.games_union)
+        # Joining on (game_id, team_id) to games_union already keeps only lines
+        # of published games, so the distinct lines stand in for players_fact
+        # here without a second pass over the games.
+        return models.int_player_game_stats(self.distinct_box_lines, self.games_union)
 
     @cached_property
     def fct_player_games(self) -> DataFrame:
