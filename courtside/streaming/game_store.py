@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.reshape import pivot_home_away
 from courtside.plans import ingest
-from courtside.schemas import GAME_SIDE_COLUMNS, GAMES_COLUMNS
+from courtside.schemas import GAME_SIDE_COLUMNS, GAMES_COLUMNS, GAMES_DDL
 from courtside.session import checkpoint_root
 from courtside.sources.catalog import path_exists
 
@@ -42,26 +42,27 @@ class GameStore:
             return self.spark.read.parquet(self.versions_path).select(*like.columns)
         return self.spark.createDataFrame([], like.schema)
 
-    def merge(self, landed_rows: DataFrame) -> DataFrame:
-        """Fold landed game rows into the store; returns the rewritten seasons' versions.
+    def merge(self, landed_rows: DataFrame) -> list[str]:
+        """Fold landed game rows into the store; returns the landing seasons rewritten.
 
         The batch's seasons (a handful of values, bounded by the calendar) are
-        read once and become a partition filter, so only those seasons' stored
-        versions are scanned.
+        read first and become a partition filter, so only those seasons'
+        stored versions are scanned. Newest-version selection is associative,
+        so the stored versions and the batch's raw rows go through it together.
         """
-        typed = ingest.typed_game_rows(landed_rows, keep_columns=(PARTITION,))
-        incoming = ingest.latest_game_rows(typed).checkpoint(eager=True)
-        touched = self.touched_seasons(incoming)
+        regular = landed_rows.where(F.col("season_type") == F.lit(ingest.REGULAR_SEASON))
+        touched = self.touched_seasons(regular)
         if not touched:
-            return incoming
-        current = self._stored_versions(incoming).where(F.col(PARTITION).isin(touched))
-        merged = ingest.latest_game_rows(current.unionByName(incoming)).checkpoint(eager=True)
+            return []
+        typed = ingest.typed_game_rows(landed_rows, keep_columns=(PARTITION,))
+        current = self._stored_versions(typed).where(F.col(PARTITION).isin(touched))
+        merged = ingest.latest_game_rows(current.unionByName(typed)).checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(PARTITION).parquet(self.versions_path))
         games = pivot_home_away(merged, "GAME_ID", GAME_SIDE_COLUMNS, extra_keys=(PARTITION,))
         (games.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(PARTITION).parquet(self.games_path))
-        return merged
+        return touched
 
     @staticmethod
     def touched_seasons(rows: DataFrame) -> list[str]:
@@ -90,7 +91,9 @@ class GameStore:
 
     # -- outputs -------------------------------------------------------------
     def games(self) -> DataFrame:
-        """The games table: one wide row per regular-season game."""
+        """The games table: one wide row per regular-season game (empty before any game)."""
+        if not path_exists(self.spark, self.games_path):
+            return self.spark.createDataFrame([], GAMES_DDL)
         return self.spark.read.parquet(self.games_path).select(*GAMES_COLUMNS)
 
     def games_in(self, seasons: list[str]) -> DataFrame:

@@ -54,8 +54,7 @@ def team_season_stats_stream(spark: SparkSession, landing: str, seasons: DataFra
     store = GameStore(spark, store_root)
 
     def publish(batch: DataFrame, _: int) -> None:
-        merged = store.merge(batch)
-        touched = store.touched_seasons(merged)
+        touched = store.merge(batch)
         if not touched:
             return
         union = models.games_union(store.games_in(touched))

@@ -125,3 +125,11 @@ def test_box_lines_and_alerts_streams_drop_relanded_copies(spark):
     assert got == [("22200000001", 10, 31.0, T0),
                    ("22200000002", 10, 44.0, T0 + dt.timedelta(hours=6))]
     assert alerts.where(F.col("PTS").isNull()).count() == 0
+
+
+def test_store_without_regular_season_rows_is_empty(spark):
+    store = GameStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = [game_row("0012200000009", 1, "A @ C", 65, T0, season_type="Pre Season")]
+    assert store.merge(spark.createDataFrame(rows, GAME_LOG_DDL)) == []
+    assert store.games().count() == 0
+    assert store.games().columns[:2] == ["GAME_ID", "SEASON_ID_AG"]
