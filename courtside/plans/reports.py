@@ -105,6 +105,25 @@ def player_season_highs(fact: DataFrame) -> DataFrame:
                       F.col("_best.game_id").alias("high_game_id"))
 
 
+def player_game_log(fact: DataFrame) -> DataFrame:
+    """Each player's games in date order with season-to-date totals.
+
+    Totals run over the player's season up to and including the current game
+    (all rows of one game count together, so equal dates and ids never make
+    the order matter). season_games counts the distinct games so far. The
+    window's partition is one player's season.
+    """
+    order = [F.col("game_date"), F.col("game_id").cast("bigint")]
+    season = Window.partitionBy("season_id", "player_id").orderBy(*order)
+    to_date = season.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return fact.select(
+        "season_id", "player_id", "game_id", "game_date", "team_id", "pts", "reb", "ast",
+        F.dense_rank().over(season).cast("bigint").alias("season_games"),
+        F.sum("pts").over(to_date).alias("season_points"),
+        F.sum("reb").over(to_date).alias("season_rebounds"),
+        F.sum("ast").over(to_date).alias("season_assists"))
+
+
 def traded_players(fact: DataFrame) -> DataFrame:
     """Players with two or more teams in a season, and those teams in ascending order."""
     agg = fact.where(F.col("team_id").isNotNull()).groupBy("season_id", "player_id").agg(
@@ -189,6 +208,11 @@ def season_highs_report(spark: SparkSession, root: str) -> DataFrame:
     return player_season_highs(LandedData(spark, root).fct_player_games)
 
 
+def player_game_log_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's games with season-to-date totals."""
+    return player_game_log(LandedData(spark, root).fct_player_games)
+
+
 def traded_players_report(spark: SparkSession, root: str) -> DataFrame:
     """Players who played for several teams in a season."""
     return traded_players(LandedData(spark, root).fct_player_games)
@@ -314,3 +338,13 @@ MISSING_BOX_SCORE_REQUESTS_SQL = f"""WITH {ingest.GAMES_CTE_SQL}
 SELECT GAME_ID, '00' || GAME_ID AS request_id, coalesce(GAME_DATE_HG, GAME_DATE_AG) AS game_date
 FROM games WHERE GAME_ID NOT IN (
   SELECT CAST(CAST(GAME_ID AS BIGINT) AS VARCHAR) FROM box_scores)"""
+
+PLAYER_GAME_LOG_SQL = f"""{MODEL_CTES_SQL}
+SELECT season_id, player_id, game_id, game_date, team_id, pts, reb, ast,
+       CAST(dense_rank() OVER w_rank AS BIGINT) AS season_games,
+       sum(pts) OVER w_sum AS season_points, sum(reb) OVER w_sum AS season_rebounds,
+       sum(ast) OVER w_sum AS season_assists
+FROM fct_player_games
+WINDOW w_rank AS (PARTITION BY season_id, player_id ORDER BY game_date, CAST(game_id AS BIGINT)),
+       w_sum AS (PARTITION BY season_id, player_id ORDER BY game_date, CAST(game_id AS BIGINT)
+                 RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

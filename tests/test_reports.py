@@ -22,6 +22,7 @@ CASES = [
     (reports.scoring_leaders_report, reports.SEASON_SCORING_LEADERS_SQL),
     (reports.season_highs_report, reports.PLAYER_SEASON_HIGHS_SQL),
     (reports.traded_players_report, reports.TRADED_PLAYERS_SQL),
+    (reports.player_game_log_report, reports.PLAYER_GAME_LOG_SQL),
     (reports.roster_sizes_report, reports.TEAM_ROSTER_SIZES_SQL),
     (reports.team_names_report, reports.TEAM_NAME_HISTORY_SQL),
     (reports.box_coverage_report, reports.BOX_SCORE_COVERAGE_SQL),
