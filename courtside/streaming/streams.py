@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courtside.functions.expressions import nan_to_null
 from courtside.plans import ingest, models
 from courtside.schemas import BOX_SCORES_DDL, GAME_LOG_DDL
+from courtside.session import checkpoint_root
 from courtside.sources.catalog import path_exists
 from courtside.streaming.game_store import GameStore
 
@@ -87,6 +88,10 @@ def append_box_lines_stream(spark: SparkSession, landing: str, sink: str, checkp
 
 
 ALERT_KEYS = ["GAME_ID", "TEAM_ID", "PLAYER_ID", "PTS"]
+# Leading characters of a normalized game id (season-type digit and year): the
+# alert table's partition key, so a batch only reads the alerts of its seasons.
+ALERT_PARTITION = "game_prefix"
+ALERT_PREFIX_LENGTH = 3
 
 
 def thirty_point_alerts_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
@@ -96,17 +101,37 @@ def thirty_point_alerts_stream(spark: SparkSession, landing: str, sink: str, che
     Each micro-batch reduces its qualifying lines to one row per key with the
     earliest landing time, drops keys already alerted, and appends the rest.
     Re-running a micro-batch appends nothing new, so alerts never repeat.
+    Only the alert partitions of the batch's game-id prefixes are read.
     """
+    checkpoint_root(spark)
+
     def emit(batch: DataFrame, _: int) -> None:
         hits = batch.select(ingest.normalize_game_id("GAME_ID").alias("GAME_ID"), "TEAM_ID",
                             "PLAYER_ID", nan_to_null("PTS").alias("PTS"), "landed_at") \
                     .where(F.col("PTS") >= threshold)
-        fresh = hits.groupBy(*ALERT_KEYS).agg(F.min("landed_at").alias("first_landed"))
+        fresh = hits.groupBy(*ALERT_KEYS).agg(F.min("landed_at").alias("first_landed")) \
+                    .withColumn(ALERT_PARTITION,
+                                F.substring("GAME_ID", 1, ALERT_PREFIX_LENGTH)).checkpoint()
+        prefixes = sorted(r[0] for r in fresh.select(ALERT_PARTITION).distinct().collect())
+        if not prefixes:
+            return
         if path_exists(spark, sink):
-            fresh = fresh.join(spark.read.parquet(sink).select(*ALERT_KEYS), ALERT_KEYS,
-                               "left_anti")
-        fresh.write.mode("append").parquet(sink)
+            seen = spark.read.parquet(sink).where(F.col(ALERT_PARTITION).isin(prefixes))
+            fresh = fresh.join(seen.select(*ALERT_KEYS, ALERT_PARTITION),
+                               [*ALERT_KEYS, ALERT_PARTITION], "left_anti")
+        fresh.write.mode("append").partitionBy(ALERT_PARTITION).parquet(sink)
 
     stream = read_landing(spark, landing, BOX_SCORES_DDL, files_per_batch)
     _drain(stream.writeStream.foreachBatch(emit), checkpoint)
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], "GAME_ID string, TEAM_ID bigint, PLAYER_ID bigint, "
+                                         "PTS double, first_landed timestamp")
     return spark.read.parquet(sink).select(*ALERT_KEYS, "first_landed")
+
+
+# Reference SQL (DuckDB over the landed tables) of the drained alert table, for the tests.
+THIRTY_POINT_ALERTS_SQL = """
+SELECT CAST(CAST(GAME_ID AS BIGINT) AS VARCHAR) AS GAME_ID, TEAM_ID, PLAYER_ID, PTS,
+       min(landed_at) AS first_landed
+FROM box_scores WHERE PTS >= 30 AND NOT isnan(PTS)
+GROUP BY 1, 2, 3, 4"""
