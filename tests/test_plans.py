@@ -63,3 +63,17 @@ def test_checks_stay_in_the_jvm(data):
 def test_leaders_limit_each_partition_before_the_season_shuffle(data):
     text = plan_text(reports.season_scoring_leaders(data.fct_player_games))
     assert "WindowGroupLimit" in text
+
+
+def test_versions_and_copies_combine_map_side(data):
+    games = plan_text(data.games)
+    assert "partial_max(struct(o" in games and "partial_min(struct(o" in games
+    lines = plan_text(data.distinct_box_lines).split("\n\n")[0]
+    exchange = lines.index("Exchange")
+    assert "HashAggregate" in lines[exchange:], "no aggregate below the shuffle"
+
+
+def test_counted_lookups_are_broadcast_in_the_player_report(data):
+    text = plan_text(data.rpt_player_season_stats)
+    assert "BroadcastHashJoin" in text
+    assert not any(node in text for node in PAIR_NODES)
