@@ -11,7 +11,9 @@ from courtside.llm.common import stored
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each larger neighbour of a node to the smallest node around it."""
     both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # Stored, so that Spark can split the join at a node with very many neighbours.
+    least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")),
+                   "least-neighbours")
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 

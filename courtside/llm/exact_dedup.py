@@ -48,9 +48,10 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     single = rows.where("NOT repeated").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "text_sha256", "row_key")
     suspects = rows.where("repeated")
-    groups = suspects.groupBy("text_sha256").agg(
+    # Stored, so that the join below reads plain rows and Spark can split a large group.
+    groups = stored(suspects.groupBy("text_sha256").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first"),
-        F.count("*").alias("group_size"))
+        F.count("*").alias("group_size")), "text-groups")
     compared = suspects.join(groups, "text_sha256").selectExpr(
         "doc_id", "first.doc_id AS keep_id", "group_size", "row = first.row AS kept",
         "text_sha256", "row_key")

@@ -158,7 +158,7 @@ def close_links(prints: DataFrame, masks: list[int], max_bits: int) -> DataFrame
     keyed = prints.withColumn("mask", F.explode(F.array(*[F.lit(signed(m)).cast("long") for m in masks])))
     while True:
         keyed = keyed.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        sizes = keyed.groupBy("mask", "key").count().where("count > 1")
+        sizes = stored(keyed.groupBy("mask", "key").count().where("count > 1"), "group-sizes")
         groups = stored(keyed.join(sizes, ["mask", "key"]), "fingerprint-groups")
         links = (groups.where(F.col("count") <= GROUP_ROWS).groupBy("mask", "key")
                  .agg(F.collect_list("fingerprint").alias("members"))
@@ -198,8 +198,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id
     roots = component_roots(close_links(prints, masks, max_bits))
     linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     firsts = (classes.join(linked, "fingerprint").groupBy("root").agg(F.min("first").alias("least")))
-    components = classes.join(linked.join(firsts, "root"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "first").alias("first"))
+    components = stored(classes.join(linked.join(firsts, "root"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least", "first").alias("first")), "fingerprint-components")
     return rows.join(components, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"),

@@ -157,7 +157,9 @@ def _shared(found: DataFrame, last: bool) -> DataFrame:
     At the last level the other document must have a smaller doc_id.
     """
     owners = found.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    both = found.join(owners.where("low < high").select("hash", "low"), "hash")
+    # Stored, so that Spark can split the join at a passage that very many documents share.
+    owners = stored(owners.where("low < high").select("hash", "low"), "window-owners")
+    both = found.join(owners, "hash")
     return (both.where("low < doc_id") if last else both).groupBy("doc_id").agg(
         F.collect_list("hash").alias("repeated"))
 
