@@ -14,7 +14,6 @@ import base64
 import math
 import os
 import sys
-from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import chunks
-from courtside.llm.chunks import SPLIT, ChunkEncoder
+from courtside.llm.chunks import ChunkEncoder
 from courtside.llm.common import read_table
 from courtside.session import ship_by_value
 
@@ -53,12 +52,16 @@ class BytePairs:
     def merge(self, part: bytes) -> list[bytes]:
         """Merge the neighbours of lowest rank, leftmost first, until none is in the table."""
         tokens = [part[i:i + 1] for i in range(len(part))]
-        while len(tokens) > 1:
-            rank, i = min((self.ranks.get(a + b, math.inf), i)
-                          for i, (a, b) in enumerate(zip(tokens, tokens[1:])))
-            if rank == math.inf:
-                break
+        rank_of = self.ranks.get
+        ranked = [rank_of(part[i:i + 2], math.inf) for i in range(len(part) - 1)]
+        while ranked and (least := min(ranked)) < math.inf:
+            i = ranked.index(least)
             tokens[i:i + 2] = [tokens[i] + tokens[i + 1]]
+            del ranked[i]
+            if i:
+                ranked[i - 1] = rank_of(tokens[i - 1] + tokens[i], math.inf)
+            if i < len(ranked):
+                ranked[i] = rank_of(tokens[i] + tokens[i + 1], math.inf)
         return tokens
 
     def compatible(self, left: bytes, right: bytes) -> bool:
@@ -78,10 +81,15 @@ class BytePairs:
             self.prefixes[token] = size
         return size
 
-    def encode_part(self, part: bytes) -> list[int]:
-        """Ids of one match of the split pattern."""
+    def encode_part(self, text: str) -> bytes:
+        """Ids of one match of the split pattern, as little-endian unsigned 32-bit integers."""
+        part = text.encode("utf-8", "replace")
+        return b"".join([self.ranks[t].to_bytes(4, "little") for t in self.tokens_of(part)])
+
+    def tokens_of(self, part: bytes) -> list[bytes]:
+        """The tokens that merging by rank leaves of ``part``."""
         if part in self.ranks:
-            return [self.ranks[part]]
+            return [part]
         longest = [0] * (len(part) + 1)
         for last, size in self.found.iter(part.decode("latin-1")):
             start = last + 1 - size
@@ -105,16 +113,6 @@ class BytePairs:
                 token = out.pop()
                 at -= len(token)
                 size = self.shorter(token)
-        return [self.ranks[t] for t in out]
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        out = []
-        for text in texts:
-            ids = array("I")
-            for part in SPLIT.findall(text):
-                ids.extend(self.encode_part(part.encode("utf-8", "replace")))
-            out.append(ids.tobytes() if sys.byteorder == "little" else np.array(ids, "<u4").tobytes())
         return out
 
     def decode(self, ids: bytes | None) -> bytes:
@@ -133,7 +131,7 @@ class Codec:
 def _functions(ranks: Broadcast):
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(BytePairs(ranks.value).encode_all)
+        encoder = ChunkEncoder(BytePairs(ranks.value).encode_part)
         for texts in batches:
             yield pa.array(encoder.encode(texts.to_pylist()), pa.binary())
 

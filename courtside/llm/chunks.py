@@ -13,35 +13,42 @@ import regex
 
 #: The public split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Chunks remembered by one task, and texts cut at a time.
-MEMORY = 500_000
-TEXTS = 500
+#: Chunks, and parts of them, that one task remembers.
+MEMORY = 400_000
 
 
 def chunks(text: str) -> list[str]:
     """Parts that join up to ``text`` and are split by the pattern as they are within it."""
     if not ("  " in text or "\n\n" in text or " \n" in text or "\n " in text):
-        edges = text.startswith((" ", "\n")) + text.endswith((" ", "\n"))
-        # Fewer or more words than single separators mean other white space.
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1 - edges:
+        # Only texts without other white space are cut here.
+        if len("".join(text.split())) == len(text) - text.count(" ") - text.count("\n"):
             return text.replace(" ", "\x1f ").replace("\n", "\x1f\n\x1f").split("\x1f")
     return SPLIT.findall(text)
 
 
-class ChunkEncoder(dict):
-    """Maps chunks to their ids as little-endian bytes."""
+class Memory(dict):
+    """Results of ``work`` by argument, forgotten all at once when they are too many."""
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]) -> None:
-        self.encode_all = encode_all
+    def __init__(self, work: Callable[[str], bytes]) -> None:
+        self.work = work
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= MEMORY:
+            self.clear()
+        found = self[text] = self.work(text)
+        return found
+
+
+class ChunkEncoder:
+    """Encodes texts by ``encode_part``, which gives the ids of one match of the split pattern."""
+
+    def __init__(self, encode_part: Callable[[str], bytes]) -> None:
+        self.parts, self.chunks = Memory(encode_part), Memory(self.encode_chunk)
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        if chunk.removeprefix(" ").isalpha():
+            return self.parts[chunk]
+        return b"".join(map(self.parts.__getitem__, SPLIT.findall(chunk)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        out = []
-        for at in range(0, len(texts), TEXTS):
-            cut = [chunks(t or "") for t in texts[at:at + TEXTS]]
-            wanted = set().union(*cut)
-            if len(self) + len(wanted) > MEMORY:
-                self.clear()
-            new = list(wanted - self.keys())
-            self.update(zip(new, self.encode_all(new)))
-            out += [b"".join(map(self.__getitem__, parts)) for parts in cut]
-        return out
+        return [b"".join(map(self.chunks.__getitem__, chunks(t or ""))) for t in texts]

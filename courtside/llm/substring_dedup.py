@@ -57,38 +57,62 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` words, in order of its first word."""
+    """A hash of each run of ``size`` words, in order of its first word.
+
+    Runs of 1, 2, 4, ... words are hashed in turn and put together to ``size``.
+    """
     n = max(0, len(words) - size + 1)
-    out = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + words[k:k + n]
+    out, done, run, width = np.zeros(n, dtype=np.uint64), 0, words, 1
+    while n and done < size:
+        shift = np.uint64(pow(0x9E3779B97F4A7C15, width, 1 << 64))
+        if size & width:
+            out = out * shift + run[done:done + n]
+            done += width
+        if done < size:
+            run = run[:-width] * shift + run[width:]
+            width *= 2
     out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return out ^ (out >> np.uint64(32))
 
 
-def anchors(words: np.ndarray, short: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of ``short`` words, and for each run of ``size`` words its anchor's place."""
-    hashes = windows(words, short)
-    n = max(0, len(words) - size + 1)
-    if not n:
-        return hashes, np.zeros(0, dtype=np.int64)
-    views = np.lib.stride_tricks.sliding_window_view(hashes, size - short + 1)
-    return hashes, np.argmin(views, axis=1) + np.arange(n)
+def anchors(words: np.ndarray, short: int, size: int) -> np.ndarray:
+    """For each run of ``size`` words, the smallest hash of the runs of ``short`` words in it."""
+    least, width, span = windows(words, short), 1, size - short + 1
+    if len(words) < size:
+        return least[:0]
+    while width < span:
+        step = min(width, span - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """``hashes`` without those that equal the one before."""
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
+
+
+def is_in(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each hash is in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(hashes), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
 def candidates(words: np.ndarray, repeated: np.ndarray, short: int, size: int, first: bool) -> np.ndarray:
     """Hashes of the runs of ``size`` words whose shorter parts are all in ``repeated``."""
     if first:
-        hashes, places = anchors(words, short, size)
-        return np.unique(windows(words, size)[np.isin(hashes[places], repeated)])
-    known = np.isin(windows(words, short), repeated)
+        return distinct(windows(words, size)[is_in(anchors(words, short, size), repeated)])
+    known = is_in(windows(words, short), repeated)
     long = windows(words, size)
-    return np.unique(long[known[:len(long)] & known[size - short:size - short + len(long)]])
+    return distinct(long[known[:len(long)] & known[size - short:size - short + len(long)]])
 
 
-def strip(words: list[bytes], hashes: np.ndarray, repeated: np.ndarray, size: int) -> tuple[int, bytes]:
+def strip(words: list[bytes], known: WordHashes, repeated: np.ndarray, size: int) -> tuple[int, bytes]:
     """The number of words inside repeated windows, and the other words joined by a space."""
-    hit = np.isin(windows(hashes, size), repeated)
+    if not len(repeated):
+        return 0, b" ".join(words)
+    hit = is_in(windows(known.of(words), size), repeated)
     edges = np.zeros(len(words) + 1, dtype=np.int64)
     edges[:len(hit)] += hit
     edges[size:size + len(hit)] -= hit
@@ -103,7 +127,7 @@ def _signed(hashes: np.ndarray) -> np.ndarray:
 def _unsigned(values: pa.Scalar) -> np.ndarray:
     if not values.is_valid:
         return np.zeros(0, dtype=np.uint64)
-    return values.values.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return np.sort(values.values.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
 
 
 def _lists(found: list[np.ndarray]) -> pa.Array:
@@ -119,8 +143,7 @@ def _anchor_hashes(short: int, size: int):
         for texts in batches:
             found = []
             for text in texts.to_pylist():
-                all_, places = anchors(known.of(words_of(text)), short, size)
-                found.append(np.unique(all_[places]))
+                found.append(distinct(anchors(known.of(words_of(text)), short, size)))
             yield _lists(found)
     return hashes
 
@@ -143,7 +166,7 @@ def _stripped(size: int):
             counts, kept = [], []
             for text, hashes in zip(texts, repeated):
                 words = words_of(text.as_py())
-                n, rest = strip(words, known.of(words), _unsigned(hashes), size)
+                n, rest = strip(words, known, _unsigned(hashes), size)
                 counts.append(n)
                 kept.append(rest.decode())
             yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(kept, pa.string())],

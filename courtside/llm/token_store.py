@@ -97,29 +97,26 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
 
 
 class LibraryEncoder:
-    """Encodes chunks with the tokenizers library, many in one call."""
+    """The byte-level BPE model of a tokenizers definition, applied to parts of a text.
+
+    The definition must use the public split pattern and no normalizer. Its
+    special tokens are ordinary text.
+    """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.line = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type)
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        # A line break between two words is always a token of its own.
-        words = [t for t in texts if len(t.split()) == 1 and t[-1:].strip() and t.lstrip(" ")[:1].strip()
-                 and not t.startswith("  ")]
-        out: dict[str, bytes] = {}
-        for i in range(0, len(words), 100):
-            some = words[i:i + 100]
-            ids = self.ids("\n".join(some))
-            cuts = np.flatnonzero(ids == self.line[0])
-            parts = np.split(ids, cuts)
-            out.update(zip(some, [parts[0].tobytes(), *(p[1:].tobytes() for p in parts[1:])]))
-        return [out[t] if t in out else self.ids(t).tobytes() for t in texts]
+        tokenizer = Tokenizer.from_str(definition)
+        self.model = tokenizer.model
+        self.type = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # The model's alphabet: printable Latin-1 bytes stand for themselves, the others
+        # follow from character 256 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = [b for b in range(256) if b not in printable]
+        self.alphabet = {b: 256 + i for i, b in enumerate(others)}
+
+    def encode_part(self, text: str) -> bytes:
+        letters = text.encode("utf-8", "replace").decode("latin-1").translate(self.alphabet)
+        size = self.type.itemsize
+        return b"".join([t.id.to_bytes(size, "little") for t in self.model.tokenize(letters)])
 
 
 def write_store(docs: DataFrame, definition: str, path: str, end_id: int = END_ID) -> None:
@@ -144,7 +141,7 @@ def write_store(docs: DataFrame, definition: str, path: str, end_id: int = END_I
         files.create_dir(f"{root}/shards", recursive=True)
         name, part, at = f"{uuid.uuid4().hex}.bin", TaskContext.get().partitionId(), 0
         library = LibraryEncoder(shared.value)
-        encoder = ChunkEncoder(library.encode_all)
+        encoder = ChunkEncoder(library.encode_part)
         end = np.array([end_id], dtype=library.type).tobytes()
         with files.open_output_stream(f"{root}/shards/{name}") as out:
             for batch in batches:
