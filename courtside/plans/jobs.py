@@ -1,8 +1,8 @@
 """End-to-end jobs: game ingest, box-score ingest, season seed, raw registration,
 JSON hand-off and the warehouse build.
 
-Raw datasets are written under the storage root of the ``raw`` database as
-``<name>.parquet`` and registered as external tables when absent. Warehouse
+Raw datasets are written under the storage root of the ``raw`` database, each run
+to a folder of its own, and their tables then move to it. Warehouse
 models are published with :class:`~courtside.sources.catalog.Warehouse`.
 """
 
@@ -15,20 +15,13 @@ from courtside.operators.sampling import bernoulli_sample
 from courtside.plans import checks, ingest, models
 from courtside.plans.warehouse import LandedData
 from courtside.schemas import GAMES_COLUMNS, PLAYERS_FACT_DDL
-from courtside.session import checkpoint_root, scratch_path
-from courtside.sources.catalog import (Warehouse, ensure_database, register_parquet_datasets,
-                                       write_dataset)
+from courtside.session import checkpoint_root, run_token, scratch_path
+from courtside.sources.catalog import Warehouse, ensure_database, publish_dataset
 from courtside.sources.json_records import read_json_records, record_column, write_json_records
 
 RAW_DATABASE = "raw"
 
 
-def _register(spark: SparkSession, root: str, database: str, names: list[str]) -> None:
-    register_parquet_datasets(spark, root, database)
-    for name in names:
-        spark.catalog.refreshTable(f"{database}.{name}")
-
-
 def validated_games(spark: SparkSession, data: LandedData) -> DataFrame:
     """The games table, evaluated once into the checkpoint folder.
 
@@ -46,29 +39,30 @@ def run_game_ingest(spark: SparkSession, landing_root: str, output_root: str | N
     Regular-season games only, all seasons. The box-score lookup takes its game
     ids from the written games dataset. Returns the written games rows.
     """
-    out = output_root or ensure_database(spark, database)
+    location, run = ensure_database(spark, database), run_token()
+    out = output_root or location
     data = LandedData(spark, landing_root)
-    games = validated_games(spark, data)
-    games_path = write_dataset(games, out, "games")
-    written = spark.read.parquet(games_path)
-    write_dataset(ingest.build_players_fact(data.read("box_scores"), written.select("GAME_ID")),
-                  out, "players_fact")
-    write_dataset(data.read("teams"), out, "teams")
-    write_dataset(data.read("players"), out, "players")
-    _register(spark, out, database, ["games", "players_fact", "teams", "players"])
-    return spark.read.parquet(games_path).select(*GAMES_COLUMNS)
+    games = publish_dataset(validated_games(spark, data), out, run, database, "games")
+    publish_dataset(ingest.build_players_fact(data.read("box_scores"), games.select("GAME_ID")),
+                    out, run, database, "players_fact")
+    publish_dataset(data.read("teams"), out, run, database, "teams")
+    publish_dataset(data.read("players"), out, run, database, "players")
+    return games.select(*GAMES_COLUMNS)
 
 
 def run_box_score_ingest(spark: SparkSession, landing_root: str, output_root: str | None = None,
                          database: str = RAW_DATABASE) -> DataFrame:
     """Publish players_fact: distinct box lines of the published regular-season games."""
-    out = output_root or ensure_database(spark, database)
+    location = ensure_database(spark, database)
+    return publish_dataset(published_lines(spark, landing_root), output_root or location, run_token(),
+                           database, "players_fact")
+
+
+def published_lines(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The rows of players_fact, built from the landed data and not published."""
     data = LandedData(spark, landing_root)
     games = validated_games(spark, data)
-    path = write_dataset(ingest.build_players_fact(data.read("box_scores"),
-                                                   games.select("GAME_ID")), out, "players_fact")
-    _register(spark, out, database, ["players_fact"])
-    return spark.read.parquet(path)
+    return ingest.build_players_fact(data.read("box_scores"), games.select("GAME_ID"))
 
 
 def run_seed_load(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -94,16 +88,18 @@ def games_json_records(spark: SparkSession, landing_root: str) -> DataFrame:
 def json_records_roundtrip(spark: SparkSession, landing_root: str) -> DataFrame:
     """Write published box lines as JSON records and read them back, fail-fast,
     with the declared 29-column schema."""
-    lines = run_box_score_ingest(spark, landing_root)
     path = scratch_path(spark, "box_lines_json")
-    write_json_records(lines, path)
+    write_json_records(published_lines(spark, landing_root), path)
     return read_json_records(spark, path, PLAYERS_FACT_DDL)
 
 
 def sampled_box_lines(spark: SparkSession, landing_root: str, fraction: float = 0.01,
                       seed: int = 20240601) -> DataFrame:
     """A Bernoulli sample of the published box lines, repeatable for a seed."""
-    return bernoulli_sample(run_box_score_ingest(spark, landing_root), fraction, seed)
+    # The sample hashes whole rows, which reads better from stored columns than from their formulas.
+    path = scratch_path(spark, "box_lines")
+    published_lines(spark, landing_root).write.parquet(path)
+    return bernoulli_sample(spark.read.schema(PLAYERS_FACT_DDL).parquet(path), fraction, seed)
 
 
 def warehouse_tables(spark: SparkSession, landing_root: str) -> "PublishedTables":

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions.expressions import clock_parse_failed, clock_to_minutes, flag_30_plus
 from courtside.operators.guards import require
-from courtside.operators.joins import broadcast_if_small
 from courtside.operators.reshape import unpivot_home_away
 from courtside.plans.ingest import GAMES_CTE_SQL, PLAYERS_FACT_CTE_SQL
 
@@ -38,20 +37,24 @@ def int_player_game_stats(players_fact: DataFrame, union: DataFrame) -> DataFram
     """Each played line joined to its team's side of the game, with decimal minutes.
 
     Lines with null points did not play and are dropped first. A clock that is
-    not 'minutes:seconds' on a joined line fails the job.
+    not 'minutes:seconds' fails the job on any played line of a game in
+    ``union``, also if the line's team did not play in it.
     """
     played = players_fact.where(F.col("PTS").isNotNull()).select(
         F.col("GAME_ID").alias("game_id"), F.col("TEAM_ID").alias("team_id"),
         F.col("PLAYER_ID").alias("player_id"), F.col("PTS").alias("pts"),
         F.col("REB").alias("reb"), F.col("AST").alias("ast"), F.col("MIN").alias("clock"),
         F.col("PLUS_MINUS").alias("plus_minus"))
-    sides = union.select("game_id", "team_id", "season_id", "game_date", "home_away")
-    joined = played.join(sides, ["game_id", "team_id"], "inner")
-    joined = require(joined, clock_parse_failed("clock"),
+    sides = union.groupBy("game_id").agg(
+        F.collect_list(F.struct("team_id", "season_id", "game_date", "home_away")).alias("sides"))
+    # The guard also reads the game's side of the join, so that Spark cannot check
+    # lines of other games before the join drops them.
+    joined = require(played.join(sides, "game_id"), clock_parse_failed("clock") & (F.size("sides") > 0),
                      "a played line has a clock that is not minutes:seconds")
-    return joined.select("game_id", "season_id", "game_date", "player_id", "team_id",
-                         "home_away", "pts", "reb", "ast",
-                         clock_to_minutes("clock").alias("min"), "plus_minus")
+    own = F.filter("sides", lambda side: side["team_id"] == F.col("team_id"))
+    return joined.withColumn("side", F.explode(own)).select(
+        "game_id", "side.season_id", "side.game_date", "player_id", "team_id", "side.home_away",
+        "pts", "reb", "ast", clock_to_minutes("clock").alias("min"), "plus_minus")
 
 
 def fct_player_games(stats: DataFrame) -> DataFrame:
@@ -86,10 +89,9 @@ def rpt_player_season_stats(fact: DataFrame, players: DataFrame, teams: DataFram
         F.count("ast").alias("n_ast"), F.count_distinct("game_id").alias("games"))
     player_names = players.groupBy("player_id", F.col("full_name").alias("player_name")) \
                           .agg(F.count(F.lit(1)).alias("p_copies"))
-    team_names = broadcast_if_small(
-        teams.groupBy("team_id", "team_name").agg(F.count(F.lit(1)).alias("t_copies")))
-    season_labels = broadcast_if_small(
-        seasons.groupBy("season_id", "season_label").agg(F.count(F.lit(1)).alias("s_copies")))
+    team_names = teams.groupBy("team_id", "team_name").agg(F.count(F.lit(1)).alias("t_copies"))
+    season_labels = seasons.groupBy("season_id", "season_label") \
+                           .agg(F.count(F.lit(1)).alias("s_copies"))
     joined = (per_group.join(player_names, "player_id")
                        .join(team_names, "team_id")
                        .join(season_labels, "season_id")
@@ -116,7 +118,7 @@ def rpt_team_season_stats(union: DataFrame, seasons: DataFrame) -> DataFrame:
     The team name is the one carried by the game rows, so a renamed team gives
     one row per name. avg_fg_pct is a mean of per-game percentages.
     """
-    season_labels = broadcast_if_small(seasons.select("season_id", "season_label"))
+    season_labels = seasons.select("season_id", "season_label")
     joined = union.join(season_labels, "season_id")
     return joined.groupBy(F.col("season_label").alias("season"), "team_id", "team_name").agg(
         F.avg("points").alias("avg_points"),

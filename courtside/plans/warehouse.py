@@ -44,8 +44,7 @@ class LandedData:
 
     @cached_property
     def int_player_game_stats(self) -> DataFrame:
-        # Joining on (game_id, team_id) to games_union already keeps only lines
-        # of published games, so the distinct lines stand in for players_fact
+        # Joining games_union on the game already keeps only lines of published games, so the distinct lines stand in for players_fact
         # here without a second pass over the games.
         return models.int_player_game_stats(self.distinct_box_lines, self.games_union)
 

@@ -2,9 +2,8 @@
 
 Two publication styles are used.
 
-* Raw datasets are written to ``<root>/<name>.parquet`` (replacing the previous
-  copy) and registered as external catalog tables when no table of that name
-  exists yet.
+* Raw datasets are written to ``<root>/<run>/<name>.parquet``, a fresh folder
+  for each run, and the catalog table is then pointed at it.
 * Warehouse tables are written to a fresh folder per run and the catalog entry
   is pointed at it afterwards. A failed run leaves the previous version in
   place, readers never see a half-written table, and a model may read the
@@ -38,11 +37,15 @@ def table_exists(spark: SparkSession, qualified: str) -> bool:
     return spark.catalog.tableExists(qualified)
 
 
-def write_dataset(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` to ``<root>/<name>.parquet``, replacing an earlier copy."""
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def publish_dataset(df: DataFrame, root: str, run: str, database: str, name: str) -> DataFrame:
+    """Write ``df`` to ``<root>/<run>/<name>.parquet`` and point the table ``name`` at it.
+
+    Earlier runs keep their files, so a failed write loses nothing and results
+    that still read an earlier run stay valid. Returns the rows written.
+    """
+    path = f"{root.rstrip('/')}/{run}/{name}.parquet"
+    overwrite_table(df.sparkSession, df, f"{database}.{name}", path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def list_objects(spark: SparkSession, root: str) -> list[tuple[str, str]]:
@@ -99,12 +102,12 @@ def overwrite_table(spark: SparkSession, df: DataFrame, qualified: str, path: st
     if table_exists(spark, qualified):
         old_schema = spark.read.table(qualified).schema
         new_schema = spark.read.parquet(path).schema
-        if old_schema.simpleString() == new_schema.simpleString():
-            spark.sql(f"ALTER TABLE {_quote(qualified)} SET LOCATION {_sql_string(path)}")
-            spark.sql(f"REFRESH TABLE {_quote(qualified)}")
-            return
-        spark.sql(f"DROP TABLE {_quote(qualified)}")
-    spark.sql(f"CREATE TABLE {_quote(qualified)} USING parquet LOCATION {_sql_string(path)}")
+        if old_schema.simpleString() != new_schema.simpleString():
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(qualified)}")
+    # Another run may create the table at the same time; the later one moves it.
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(qualified)} USING parquet LOCATION {_sql_string(path)}")
+    spark.sql(f"ALTER TABLE {_quote(qualified)} SET LOCATION {_sql_string(path)}")
+    spark.sql(f"REFRESH TABLE {_quote(qualified)}")
 
 
 @dataclass
