@@ -10,7 +10,7 @@ from __future__ import annotations
 import sys
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +27,27 @@ FIT_ROWS = 1500
 #: Chi-square of presence and label below which a bucket is left out; chance alone reaches it
 #: in about one of 130,000 buckets.
 LEAST_CHI_SQUARE = 20.0
-#: Words remembered with their score inside a task.
+#: Words, and n-grams, remembered with their score inside a task.
 MEMORY = 400_000
 FOLDS = 5
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word and its character n-grams, outer punctuation aside."""
+def grams(word: str) -> dict[str, None]:
+    """A word and its character n-grams, each once and in order, outer punctuation aside."""
     core = word.strip(".,;:!?()[]{}\"'*%$#&|-_")
     if not core:
-        return []
+        return {}
     w = f"<{core}>"
-    grams = {w} | {w[i:i + n] for n in SIZES for i in range(len(w) - n + 1)}
-    return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in sorted(grams)]
+    return dict.fromkeys([w, *(w[i:i + n] for n in SIZES for i in range(len(w) - n + 1))])
+
+
+def bucket(gram: str) -> int:
+    return zlib.crc32(gram.encode("utf-8", "replace")) % BUCKETS
+
+
+def subwords(word: str) -> list[int]:
+    """Buckets of a word's n-grams."""
+    return [bucket(g) for g in grams(word)]
 
 
 def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -109,21 +117,30 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum()
 
 
-class WordScores(dict):
-    """Mean bucket weight of each word, remembered up to a bound."""
+class Scores(dict):
+    """Scores of words or n-grams, remembered up to a bound."""
 
-    def __init__(self, weights: np.ndarray) -> None:
-        self.of = weights
+    def __init__(self, score: Callable[[str], float]) -> None:
+        self.score = score
 
-    def __missing__(self, word: str) -> float:
-        found = subwords(word)
-        value = float(self.of[found].mean()) if found else 0.0
+    def __missing__(self, text: str) -> float:
         if len(self) >= MEMORY:
             self.clear()
-        self[word] = value
+        value = self[text] = self.score(text)
         return value
 
 
+def word_scores(weights: np.ndarray) -> Scores:
+    """The mean weight of each word's n-grams. N-grams return far more often than words."""
+    of = Scores(lambda gram: float(weights[bucket(gram)]))
+
+    def score(word: str) -> float:
+        found = grams(word)
+        return sum(map(of.__getitem__, found)) / len(found) if found else 0.0
+
+    return Scores(score)
+
+
 def scorer(weights: np.ndarray, bias: float, spark: SparkSession):
     """A column function giving the probability of class 1 for a text."""
     shared = spark.sparkContext.broadcast((weights, bias))
@@ -131,7 +148,7 @@ def scorer(weights: np.ndarray, bias: float, spark: SparkSession):
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of, start = WordScores(shared.value[0]), shared.value[1]
+        of, start = word_scores(shared.value[0]), shared.value[1]
         for texts in batches:
             odds = []
             for text in texts.to_pylist():
