@@ -21,7 +21,8 @@ BITS_PER_KEY = 16
 MAX_BITS = 1 << 28
 
 
-def _build(hashes: DataFrame, column: str, at_least: int) -> Callable[[Column], Column]:
+def filter_table(hashes: DataFrame, column: str, at_least: int = 1) -> np.ndarray:
+    """The filter's words, with the places set that ``at_least`` hashes share."""
     bits = 1 << 16
     wanted = BITS_PER_KEY * hashes.count()
     while bits < min(wanted, MAX_BITS):
@@ -37,7 +38,11 @@ def _build(hashes: DataFrame, column: str, at_least: int) -> Callable[[Column],
              .toArrow())
     table = np.zeros(bits // 64, dtype=np.int64)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = hashes.sparkSession.sparkContext.broadcast(table)
+    return table
+
+
+def _build(hashes: DataFrame, column: str, at_least: int) -> Callable[[Column], Column]:
+    shared = hashes.sparkSession.sparkContext.broadcast(filter_table(hashes, column, at_least))
     ship_by_value(sys.modules[__name__])
 
     @F.arrow_udf("boolean")

@@ -12,11 +12,12 @@ has the smallest hash. Equal windows choose the same one, so nothing is lost.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,24 +137,29 @@ def _lists(found: list[np.ndarray]) -> pa.Array:
                                     pa.array(np.concatenate([np.zeros(0, np.int64), *map(_signed, found)])))
 
 
-def _anchor_hashes(short: int, size: int):
+def _probed(hashes: np.ndarray, among: Broadcast | None) -> np.ndarray:
+    """``hashes``, without most of those that are not in the Bloom filter ``among``."""
+    return hashes if among is None else hashes[bloom.probe(among.value, hashes)]
+
+
+def _anchor_hashes(short: int, size: int, among: Broadcast | None = None):
     @F.arrow_udf("array<long>")
     def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordHashes()
         for texts in batches:
             found = []
             for text in texts.to_pylist():
-                found.append(distinct(anchors(known.of(words_of(text)), short, size)))
+                found.append(_probed(distinct(anchors(known.of(words_of(text)), short, size)), among))
             yield _lists(found)
     return hashes
 
 
-def _candidate_hashes(short: int, size: int, first: bool):
+def _candidate_hashes(short: int, size: int, first: bool, among: Broadcast | None = None):
     @F.arrow_udf("array<long>")
     def hashes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = WordHashes()
         for texts, repeated in batches:
-            yield _lists([candidates(known.of(words_of(t.as_py())), _unsigned(r), short, size, first)
+            yield _lists([_probed(candidates(known.of(words_of(t.as_py())), _unsigned(r), short, size, first), among)
                           for t, r in zip(texts, repeated)])
     return hashes
 
@@ -174,15 +180,20 @@ def _stripped(size: int):
     return stripped
 
 
-def _shared(found: DataFrame, last: bool) -> DataFrame:
-    """(doc_id, repeated) with the hashes of ``found`` (doc_id, hash) that another document has.
+def _shared(found: Callable[[Broadcast | None], DataFrame], last: bool) -> DataFrame:
+    """(doc_id, repeated) with the window hashes that another document has too.
 
-    At the last level the other document must have a smaller doc_id.
+    ``found`` gives (doc_id, hash) of all windows, or of those in a Bloom
+    filter. The first pass finds the owners of repeated windows, and only
+    windows that pass the filter of these are shuffled to meet them. At the
+    last level the other document must have a smaller doc_id.
     """
-    owners = found.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    every = found(None)
+    owners = every.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     # Stored, so that Spark can split the join at a passage that very many documents share.
     owners = stored(owners.where("low < high").select("hash", "low"), "window-owners")
-    both = found.join(owners, "hash")
+    among = every.sparkSession.sparkContext.broadcast(bloom.filter_table(owners, "hash"))
+    both = found(among).join(owners, "hash")
     return (both.where("low < doc_id") if last else both).groupBy("doc_id").agg(
         F.collect_list("hash").alias("repeated"))
 
@@ -197,19 +208,25 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     stay whole; rows that share a doc_id are one document.
     """
     ship_by_value(sys.modules[__name__])
+    ship_by_value(bloom)
     docs = docs.select("doc_id", "text")
     plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
     sizes = levels(window)
     named = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = named.select("doc_id", F.explode(_anchor_hashes(*sizes[:2])("text")).alias("hash"))
-    repeated = stored(_shared(found, last=False), "repeated-windows")
+
+    def anchored(among: Broadcast | None) -> DataFrame:
+        return named.select("doc_id", F.explode(_anchor_hashes(*sizes[:2], among)("text")).alias("hash"))
+
+    repeated = stored(_shared(anchored, last=False), "repeated-windows")
     suspect = bloom.membership(repeated.select(F.xxhash64("doc_id").alias("key")), "key")
     maybe = F.coalesce(suspect(F.xxhash64("doc_id")) & F.col("doc_id").isNotNull(), F.lit(False))
     texts = stored(docs.where(maybe).join(repeated, "doc_id", "left"), "repeated-texts")
     for short, size in zip(sizes, sizes[1:]):
-        hashes = _candidate_hashes(short, size, first=short == sizes[0])("text", "repeated")
-        found = texts.select("doc_id", F.explode(hashes).alias("hash"))
-        repeated = stored(_shared(found, last=size == window), "repeated-windows")
+        def extended(among: Broadcast | None) -> DataFrame:
+            hashes = _candidate_hashes(short, size, short == sizes[0], among)("text", "repeated")
+            return texts.select("doc_id", F.explode(hashes).alias("hash"))
+
+        repeated = stored(_shared(extended, last=size == window), "repeated-windows")
         texts = texts.drop("repeated").join(repeated, "doc_id", "left")
     cut = texts.select("doc_id", plain.alias("plain"), _stripped(window)("text", "repeated").alias("s")).select(
         "doc_id", "plain", "s.n_removed", "s.kept")
