@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,8 @@ from courtside.session import ship_by_value
 WINDOW = 13
 #: Windows of this many words or fewer are not halved further.
 SHORTEST = 8
-MEMORY = 500_000
+#: Words of a text that are hashed together, and the odd base of their hashes.
+RUN_WORDS, STEP = 1 << 16, 0xC2B2AE3D27D4EB4F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -40,17 +40,41 @@ def levels(window: int) -> list[int]:
     return out
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
+class WordHashes:
+    """64-bit hashes of the words of a text, computed for all its words at once.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMORY:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+    A byte at place i adds a random number times the i-th power of ``STEP``. The
+    sum over a word is a difference of running sums, moved back to place 0.
+    """
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+    def __init__(self) -> None:
+        self.letters = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
+        self.white = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+        self.up = self.down = np.ones(1, dtype=np.uint64)
+
+    def of(self, text: str | None) -> np.ndarray:
+        data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(self.white[data], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        parts = [np.zeros(0, dtype=np.uint64)]
+        for k in range(0, len(starts), RUN_WORDS):
+            first, last = starts[k:k + RUN_WORDS], ends[k:k + RUN_WORDS]
+            parts.append(self._of_run(data[first[0]:last[-1]], first - first[0], last - first[0]))
+        return mixed(np.concatenate(parts))
+
+    def _of_run(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if len(self.up) < len(data):
+            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(2 * len(data), x, dtype=np.uint64)))
+                                  for x in (STEP, pow(STEP, -1, 1 << 64)))
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(self.letters[data] * self.up[:len(data)], out=sums[1:])
+        return (sums[ends] - sums[starts]) * self.down[starts]
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread each hash over all 64 bits."""
+    out = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -72,8 +96,7 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
         if done < size:
             run = run[:-width] * shift + run[width:]
             width *= 2
-    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return out ^ (out >> np.uint64(32))
+    return mixed(out)
 
 
 def anchors(words: np.ndarray, short: int, size: int) -> np.ndarray:
@@ -109,11 +132,12 @@ def candidates(words: np.ndarray, repeated: np.ndarray, short: int, size: int, f
     return distinct(long[known[:len(long)] & known[size - short:size - short + len(long)]])
 
 
-def strip(words: list[bytes], known: WordHashes, repeated: np.ndarray, size: int) -> tuple[int, bytes]:
+def strip(text: str | None, known: WordHashes, repeated: np.ndarray, size: int) -> tuple[int, bytes]:
     """The number of words inside repeated windows, and the other words joined by a space."""
+    words = words_of(text)
     if not len(repeated):
         return 0, b" ".join(words)
-    hit = is_in(windows(known.of(words), size), repeated)
+    hit = is_in(windows(known.of(text), size), repeated)
     edges = np.zeros(len(words) + 1, dtype=np.int64)
     edges[:len(hit)] += hit
     edges[size:size + len(hit)] -= hit
@@ -149,7 +173,7 @@ def _anchor_hashes(short: int, size: int, among: Broadcast | None = None):
         for texts in batches:
             found = []
             for text in texts.to_pylist():
-                found.append(_probed(distinct(anchors(known.of(words_of(text)), short, size)), among))
+                found.append(_probed(distinct(anchors(known.of(text), short, size)), among))
             yield _lists(found)
     return hashes
 
@@ -159,7 +183,7 @@ def _candidate_hashes(short: int, size: int, first: bool, among: Broadcast | Non
     def hashes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known = WordHashes()
         for texts, repeated in batches:
-            yield _lists([_probed(candidates(known.of(words_of(t.as_py())), _unsigned(r), short, size, first), among)
+            yield _lists([_probed(candidates(known.of(t.as_py()), _unsigned(r), short, size, first), among)
                           for t, r in zip(texts, repeated)])
     return hashes
 
@@ -171,8 +195,7 @@ def _stripped(size: int):
         for texts, repeated in batches:
             counts, kept = [], []
             for text, hashes in zip(texts, repeated):
-                words = words_of(text.as_py())
-                n, rest = strip(words, known, _unsigned(hashes), size)
+                n, rest = strip(text.as_py(), known, _unsigned(hashes), size)
                 counts.append(n)
                 kept.append(rest.decode())
             yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(kept, pa.string())],
