@@ -17,23 +17,28 @@ SIDES = ("AG", "HG")
 SIDE_LABELS = {"AG": "AWAY", "HG": "HOME"}
 
 
-def pivot_home_away(team_rows: DataFrame, key: str, value_cols: list[str],
-                    matchup_col: str = "MATCHUP", extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """One row per ``key``: each value column as ``<col>_AG`` then ``<col>_HG``.
+def pivot_sides(team_rows: DataFrame, key: str, value_cols: list[str],
+                matchup_col: str = "MATCHUP") -> DataFrame:
+    """One row per ``key`` with the columns of both sides, and ``_rows``: the most rows on one side.
 
-    The side of a row comes from its matchup text. A missing side gives nulls;
-    two rows for one game and side fail the job.
+    The side of a row comes from its matchup text. A missing side gives nulls.
     """
     side = classify_side(matchup_col)
     row = F.struct(*[F.col(c) for c in value_cols])
-    agg = team_rows.groupBy(key, *extra_keys).agg(
-        *[F.count_if(side == F.lit(s)).alias(f"_n_{s}") for s in SIDES],
+    agg = team_rows.groupBy(key).agg(
+        F.greatest(*[F.count_if(side == F.lit(s)) for s in SIDES]).alias("_rows"),
         *[F.max(F.when(side == F.lit(s), row)).alias(f"_{s}") for s in SIDES])
-    agg = require(agg, (F.col("_n_AG") > 1) | (F.col("_n_HG") > 1),
-                  "two rows for one game and side")
-    return agg.select(F.col(key), *[F.col(f"_{s}.{c}").alias(f"{c}_{s}")
-                                    for c in value_cols for s in SIDES],
-                      *[F.col(k) for k in extra_keys])
+    return agg.select(F.col(key), *[F.col(f"_{s}.{c}").alias(f"{c}_{s}") for c in value_cols for s in SIDES], "_rows")
+
+
+def pivot_home_away(team_rows: DataFrame, key: str, value_cols: list[str],
+                    matchup_col: str = "MATCHUP") -> DataFrame:
+    """One row per ``key``: each value column as ``<col>_AG`` then ``<col>_HG``.
+
+    Two rows for one game and side fail the job.
+    """
+    wide = pivot_sides(team_rows, key, value_cols, matchup_col)
+    return require(wide, F.col("_rows") > 1, "two rows for one game and side").drop("_rows")
 
 
 def _side_struct(side: str) -> F.Column:

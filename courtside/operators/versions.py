@@ -14,6 +14,24 @@ from pyspark.sql import functions as F
 from courtside.operators.guards import require
 
 
+def _newest(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Per key the largest and the smallest row at the newest time, as _hi.r and _lo.r."""
+    row = F.struct(*[F.col(c) for c in df.columns if c not in keys])
+    newest = F.max(F.struct(F.col(order_col).alias("o"), row.alias("r")))
+    newest_low = F.min(F.struct((-F.unix_micros(F.col(order_col))).alias("o"), row.alias("r")))
+    return df.groupBy(*keys).agg(newest.alias("_hi"), newest_low.alias("_lo"))
+
+
+def newest_rows(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Per key the newest row, or two of the rows if different ones share the newest time.
+
+    The result can be merged with more rows later: a conflict stays visible
+    until a newer row settles it.
+    """
+    rows = F.explode(F.array_distinct(F.array("_hi.r", "_lo.r"))).alias("_r")
+    return _newest(df, keys, order_col).select(*keys, rows).select(*keys, "_r.*").select(*df.columns)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str,
                    conflict_message: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col`` (a timestamp).
@@ -25,10 +43,7 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str,
     different rows.
     """
     values = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in values])
-    newest = F.max(F.struct(F.col(order_col).alias("o"), row.alias("r")))
-    newest_low = F.min(F.struct((-F.unix_micros(F.col(order_col))).alias("o"), row.alias("r")))
-    agg = df.groupBy(*keys).agg(newest.alias("_hi"), newest_low.alias("_lo"))
+    agg = _newest(df, keys, order_col)
     agg = require(agg, ~F.col("_hi.r").eqNullSafe(F.col("_lo.r")), conflict_message)
     return agg.select(*[F.col(k) for k in keys], *[F.col(f"_hi.r.{c}").alias(c) for c in values]) \
               .select(*df.columns)

@@ -1,14 +1,15 @@
 """Keep the games table current as landed game rows arrive in batches.
 
-State lives in two Parquet datasets partitioned by landing season: the newest
-version of every (GAME_ID, TEAM_ID), and the wide games rows built from them.
-A batch only rewrites the seasons it touches (dynamic partition overwrite),
-so the cost of a batch follows its seasons, not the whole history.
-
-Merging is order-independent and idempotent: the newest landed_at wins, a
-repeated batch changes nothing, and two different rows landed at the same
-time for one game and team fail the batch. A restart therefore converges to
-the full rebuild whatever the batch split or order.
+State is split into parts of about a thousand consecutive games. A batch writes
+the parts that it touches to new folders: the newest version of every (GAME_ID,
+TEAM_ID), and the wide games rows built from them. Then one small file names
+the new folders, and only named folders are read. A stop in between therefore
+loses nothing, and the batch is applied again.
+
+Merging is order-independent and idempotent: the newest landed_at wins and a
+repeated batch changes nothing. Two different rows landed at the same time for
+one game and team are both kept; the games table cannot be read until a newer
+row settles them. So it equals the full rebuild whatever the batch split.
 """
 
 from __future__ import annotations
@@ -16,57 +17,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators.reshape import pivot_home_away
+from courtside.functions.expressions import decode_season_id
+from courtside.operators.guards import require
+from courtside.operators.reshape import pivot_sides
+from courtside.operators.versions import newest_rows
 from courtside.plans import ingest
 from courtside.schemas import GAME_SIDE_COLUMNS, GAMES_COLUMNS, GAMES_DDL
-from courtside.session import checkpoint_root
+from courtside.session import checkpoint_root, run_token
 from courtside.sources.catalog import path_exists
 
-PARTITION = "season"
+PART = "part"
+#: Leading characters of a game id that name its part: season type, year and all but three digits.
+PART_LENGTH = 8
 
 
 class GameStore:
-    """Newest game-row versions and wide games rows under ``root``."""
+    """Newest game-row versions and wide games rows under ``root``, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions_path = f"{self.root}/game_versions"
-        self.games_path = f"{self.root}/games"
+        self.commits_path = f"{self.root}/commits"
         self.ledger_path = f"{self.root}/applied_batches"
         checkpoint_root(spark)
 
     # -- state ---------------------------------------------------------------
-    def _stored_versions(self, like: DataFrame) -> DataFrame:
-        if path_exists(self.spark, self.versions_path):
-            return self.spark.read.parquet(self.versions_path).select(*like.columns)
-        return self.spark.createDataFrame([], like.schema)
-
-    def merge(self, landed_rows: DataFrame) -> list[str]:
-        """Fold landed game rows into the store; returns the landing seasons rewritten.
-
-        The batch's seasons (a handful of values, bounded by the calendar) are
-        read first and become a partition filter, so only those seasons'
-        stored versions are scanned. Newest-version selection is associative,
-        so the stored versions and the batch's raw rows go through it together.
-        """
-        regular = landed_rows.where(F.col("season_type") == F.lit(ingest.REGULAR_SEASON))
-        touched = self.touched_seasons(regular)
+    def _commits(self) -> dict[str, tuple[int, str]]:
+        """The number and folder of the latest run that wrote each part."""
+        if not path_exists(self.spark, self.commits_path):
+            return {}
+        commits = self.spark.read.schema("number long, run string, part string").parquet(self.commits_path)
+        latest = commits.groupBy(PART).agg(F.max(F.struct("number", "run")).alias("last"))
+        return {r[PART]: (r.last.number, r.last.run) for r in latest.collect()}
+
+    def _read(self, kind: str, commits: dict[str, tuple[int, str]]) -> DataFrame:
+        folders = [f"{self.root}/{kind}/{run}/{PART}={part}" for part, (_, run) in sorted(commits.items())]
+        return self.spark.read.parquet(*folders)
+
+    def merge(self, landed_rows: DataFrame) -> list[int]:
+        """Fold landed game rows into the store; returns the seasons whose games may have changed."""
+        part = F.substring("GAME_ID", 1, PART_LENGTH)
+        typed = ingest.typed_game_rows(landed_rows)
+        touched = sorted(r[0] for r in typed.select(part).distinct().collect())
         if not touched:
             return []
-        typed = ingest.typed_game_rows(landed_rows, keep_columns=(PARTITION,))
-        current = self._stored_versions(typed).where(F.col(PARTITION).isin(touched))
-        merged = ingest.latest_game_rows(current.unionByName(typed)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(PARTITION).parquet(self.versions_path))
-        games = pivot_home_away(merged, "GAME_ID", GAME_SIDE_COLUMNS, extra_keys=(PARTITION,))
-        (games.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(PARTITION).parquet(self.games_path))
-        return touched
-
-    @staticmethod
-    def touched_seasons(rows: DataFrame) -> list[str]:
-        return sorted(r[0] for r in rows.select(PARTITION).distinct().collect())
+        commits = self._commits()
+        known = {p: commits[p] for p in touched if p in commits}
+        rows = self._read("versions", known).unionByName(typed) if known else typed
+        run = run_token()
+        versions, games = (f"{self.root}/{kind}/{run}" for kind in ("versions", "games"))
+        (newest_rows(rows, ["GAME_ID", "TEAM_ID"], "landed_at").withColumn(PART, part)
+         .repartition(PART).write.partitionBy(PART).parquet(versions))
+        merged = self.spark.read.schema(typed.schema).parquet(versions)
+        conflicts = merged.groupBy("GAME_ID", "TEAM_ID").count().groupBy("GAME_ID").agg(
+            (F.max("count") > 1).alias("tied"))
+        (pivot_sides(merged, "GAME_ID", GAME_SIDE_COLUMNS).join(conflicts, "GAME_ID")
+         .withColumn("conflict", F.col("tied") | (F.col("_rows") > 1)).drop("tied", "_rows")
+         .withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(games))
+        seasons = rows.select(decode_season_id(F.col("SEASON_ID"))).distinct().collect()
+        number = 1 + max((n for n, _ in commits.values()), default=0)
+        (self.spark.createDataFrame([(number, run, p) for p in touched], "number long, run string, part string")
+         .coalesce(1).write.mode("append").parquet(self.commits_path))
+        return sorted(r[0] for r in seasons if r[0] is not None)
 
     # -- batches with a ledger ------------------------------------------------
     def applied(self, batch_id: str) -> bool:
@@ -90,12 +102,16 @@ class GameStore:
         return True
 
     # -- outputs -------------------------------------------------------------
-    def games(self) -> DataFrame:
-        """The games table: one wide row per regular-season game (empty before any game)."""
-        if not path_exists(self.spark, self.games_path):
-            return self.spark.createDataFrame([], GAMES_DDL)
-        return self.spark.read.parquet(self.games_path).select(*GAMES_COLUMNS)
+    def games(self, settled_only: bool = False) -> DataFrame:
+        """The games table: one wide row per regular-season game (empty before any game).
 
-    def games_in(self, seasons: list[str]) -> DataFrame:
-        """Games of the given landing seasons only (partition-pruned)."""
-        return self.spark.read.parquet(self.games_path).where(F.col(PARTITION).isin(seasons))
+        Reading fails while rows of a game are in conflict. ``settled_only``
+        leaves such games out instead.
+        """
+        commits = self._commits()
+        if not commits:
+            return self.spark.createDataFrame([], GAMES_DDL)
+        games = self._read("games", commits)
+        games = games.where("NOT conflict") if settled_only else require(
+            games, F.col("conflict"), "different rows landed at the same time for one game and team or side")
+        return games.select(*GAMES_COLUMNS)

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from courtside.functions.expressions import nan_to_null
 from courtside.plans import ingest, models
-from courtside.schemas import BOX_SCORES_DDL, GAME_LOG_DDL
+from courtside.schemas import BOX_SCORES_DDL, GAME_LOG_DDL, ddl_columns
 from courtside.session import checkpoint_root
 from courtside.sources.catalog import path_exists
 from courtside.streaming.game_store import GameStore
 
 
+TEAM_REPORT_DDL = ("season string, team_id bigint, team_name string, avg_points double, avg_rebounds double, "
+                   "avg_assists double, avg_fg_pct double, avg_plus_minus double, games_played bigint")
+
+
 def _drain(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -50,7 +54,9 @@ def team_season_stats_stream(spark: SparkSession, landing: str, seasons: DataFra
 
     After each micro-batch the report rows of the seasons it touched are
     recomputed from the stored games and replace those partitions, so a
-    correction replaces its earlier version instead of adding to it.
+    correction replaces its earlier version instead of adding to it. Games
+    whose rows are in conflict are left out until a newer row settles them; if
+    any are left when all files are read, the job fails.
     """
     store = GameStore(spark, store_root)
 
@@ -58,16 +64,17 @@ def team_season_stats_stream(spark: SparkSession, landing: str, seasons: DataFra
         touched = store.merge(batch)
         if not touched:
             return
-        union = models.games_union(store.games_in(touched))
-        report = models.rpt_team_season_stats(union, seasons)
+        union = models.games_union(store.games(settled_only=True))
+        report = models.rpt_team_season_stats(union.where(F.col("season_id").isin(touched)), seasons)
         (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("season").parquet(report_path))
 
     stream = read_landing(spark, landing, GAME_LOG_DDL, files_per_batch)
     _drain(stream.writeStream.foreachBatch(publish), checkpoint)
-    return spark.read.parquet(report_path).select(
-        "season", "team_id", "team_name", "avg_points", "avg_rebounds", "avg_assists",
-        "avg_fg_pct", "avg_plus_minus", "games_played")
+    store.games().select("GAME_ID").write.format("noop").mode("overwrite").save()
+    if not path_exists(spark, report_path):
+        return spark.createDataFrame([], TEAM_REPORT_DDL)
+    return spark.read.schema(TEAM_REPORT_DDL).parquet(report_path).select(*ddl_columns(TEAM_REPORT_DDL))
 
 
 def append_box_lines_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,

@@ -31,6 +31,7 @@ def game_row(gid, team, matchup, pts, landed, ast=20, season="2022-23",
     return tuple(values[c] for c in GAME_COLS)
 
 
+SEASONS_DDL = "season_id long, season_label string, start_year long, end_year long, is_active boolean"
 T0 = dt.datetime(2022, 11, 2, 3, 0, 0)
 
 
@@ -69,12 +70,46 @@ def test_older_row_changes_nothing(spark):
     assert pts["22200000001"] == 99
 
 
-def test_conflicting_rows_fail_the_batch(spark):
+def test_conflicting_rows_fail_until_a_newer_row_settles_them(spark):
     store = GameStore(spark, tempfile.mkdtemp(prefix="store-"))
     rows = [game_row("0022200000001", 1, "A vs. B", 90, T0),
             game_row("0022200000001", 1, "A vs. B", 91, T0)]
+    store.merge(spark.createDataFrame(rows, GAME_LOG_DDL))
     with pytest.raises(Exception, match="same time"):
-        store.merge(spark.createDataFrame(rows, GAME_LOG_DDL))
+        store.games().collect()
+    assert store.games(settled_only=True).count() == 0
+    # The newer row also carries another landing season, which is no part of the key.
+    newer = [game_row("0022200000001", 1, "A vs. B", 95, T0 + dt.timedelta(days=1), season="2023-24")]
+    store.merge(spark.createDataFrame(newer, GAME_LOG_DDL))
+    assert [r.PTS_HG for r in store.games().collect()] == [95]
+
+
+def test_stop_between_the_writes_loses_nothing(spark, monkeypatch):
+    early, late = rows_batches()
+    store = GameStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.merge(spark.createDataFrame(early, GAME_LOG_DDL))
+    before = sorted(store.games().collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("courtside.streaming.game_store.pivot_sides", stop)
+    with pytest.raises(RuntimeError):
+        store.merge(spark.createDataFrame(late, GAME_LOG_DDL))
+    monkeypatch.undo()
+    assert sorted(store.games().collect()) == before
+    store.merge(spark.createDataFrame(late, GAME_LOG_DDL))
+    want = expected_games(spark, early + late)
+    assert_same_rows(store.games(), [tuple(r) for r in want.collect()], want.columns)
+
+
+def test_team_report_of_unlisted_seasons_is_empty(spark):
+    base = tempfile.mkdtemp(prefix="report-")
+    landing, store, report, cp = (os.path.join(base, p) for p in ("landing", "store", "report", "cp"))
+    land(spark, landing, "b0", rows_batches()[0], GAME_LOG_DDL)
+    seasons = spark.createDataFrame([(1999, "1999-2000", 1999, 2000, False)], SEASONS_DDL)
+    got = streams.team_season_stats_stream(spark, landing + "/*", seasons, store, report, cp)
+    assert got.count() == 0 and got.columns[0] == "season"
 
 
 def land(spark, folder, name, rows, ddl):
