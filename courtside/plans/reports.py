@@ -173,6 +173,62 @@ def missing_box_score_requests(games: DataFrame, box_scores: DataFrame) -> DataF
 # Queries over the landed data under ``root``.
 # ---------------------------------------------------------------------------
 
+def starting_lineup_records(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """Games, wins and average margin of each starting five per season and team.
+
+    A game counts if exactly five different players started for the team and
+    both sides have points. Lines of teams that did not play are ignored.
+    """
+    fives = (lines.where(F.trim("START_POSITION") != "").groupBy("GAME_ID", "TEAM_ID")
+             .agg(F.sort_array(F.collect_set("PLAYER_ID")).alias("lineup")).where(F.size("lineup") == 5)
+             .toDF("game_id", "team_id", "lineup"))
+    margin = F.col("points") - F.col("opp_points")
+    sides = game_sides(games).where(margin.isNotNull())
+    return sides.join(fives, ["game_id", "team_id"]).groupBy("season_id", "team_id", "lineup").agg(
+        F.count("*").alias("games"), F.count_if(margin > 0).alias("wins"), F.avg(margin).alias("avg_margin"))
+
+
+def player_impact_splits(fact: DataFrame, games: DataFrame) -> DataFrame:
+    """A team's average margin in the games that a player played, and in the season's others.
+
+    A team's game counts if both sides have points and any of its players has a
+    row. The other games are the team's totals less the player's own.
+    """
+    played = fact.groupBy("game_id", "team_id").agg(F.collect_set("player_id").alias("players"))
+    margin = F.col("points") - F.col("opp_points")
+    counted = (game_sides(games).withColumn("margin", margin).where("margin IS NOT NULL")
+               .join(played, ["game_id", "team_id"]))
+    team = counted.groupBy("season_id", "team_id").agg(F.count("*").alias("n"), F.sum("margin").alias("total"))
+    own = (counted.select("season_id", "team_id", "margin", F.explode("players").alias("player_id"))
+           .groupBy("season_id", "team_id", "player_id")
+           .agg(F.count("*").alias("games_with"), F.sum("margin").alias("with")))
+    without = F.col("n") - F.col("games_with")
+    return own.join(team, ["season_id", "team_id"]).select(
+        "season_id", "team_id", "player_id", "games_with", without.alias("games_without"),
+        (F.col("with") / F.col("games_with")).alias("avg_margin_with"),
+        F.when(without > 0, (F.col("total") - F.col("with")) / without).alias("avg_margin_without"))
+
+
+def scoring_tiers(fact: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Player games and players per season and scoring tier (tier, min_points, max_points)."""
+    limits = tiers.select("tier", "min_points", "max_points")
+    fits = (F.col("pts") >= F.col("min_points")) & (F.col("pts") <= F.col("max_points"))
+    return fact.select("season_id", "player_id", "pts").join(limits, fits).groupBy("season_id", "tier").agg(
+        F.count("*").alias("player_games"), F.count_distinct("player_id").alias("players"))
+
+
+def starting_lineups_report(spark: SparkSession, root: str) -> DataFrame:
+    """Record of every starting five."""
+    data = LandedData(spark, root)
+    return starting_lineup_records(ingest.normalize_box_lines(data.read("box_scores")), data.games)
+
+
+def player_impact_report(spark: SparkSession, root: str) -> DataFrame:
+    """Team margins with and without each player."""
+    data = LandedData(spark, root)
+    return player_impact_splits(data.fct_player_games, data.games)
+
+
 def standings_report(spark: SparkSession, root: str) -> DataFrame:
     """Wins and losses per team and season."""
     return team_standings(LandedData(spark, root).games)

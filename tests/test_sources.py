@@ -28,13 +28,19 @@ def test_seed_directory_loads_one_table_per_file(spark):
     # Made-up seed files.
     with open(os.path.join(folder, "stat_limits.csv"), "w") as fh:
         fh.write("metric,min_value,max_value\npoints,0,100\nminutes,0,60\n")
-    with open(os.path.join(folder, "positions.csv"), "w") as fh:
-        fh.write("code,name\nG,Guard\n")
+    with open(os.path.join(folder, "positions.csv"), "w", newline="") as fh:
+        fh.write('code,Name,share,is_Old,none\r\nG,"Guard, ""small""\nor not",1,TRUE,\r\n07,,1.5,false,\r\n')
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("not a seed\n")
     wh = Warehouse(spark, "seed_test")
-    out = {r.table_name: r.rows for r in load_seed_directory(spark, folder, wh).collect()}
-    assert out == {"stat_limits": 2, "positions": 1}
+    rows = load_seed_directory(spark, folder, wh).collect()
+    assert sorted(r.row_values for r in rows if r.table_name == "stat_limits") == [
+        ["minutes", "0", "60"], ["points", "0", "100"]]
+    positions = [r for r in rows if r.table_name == "positions"]
+    assert len(rows) == 4 and positions[0].column_names == ["code", "Name", "share", "is_Old", "none"]
+    assert positions[0].column_types == ["string", "string", "double", "boolean", "string"]
+    assert [r.row_values for r in positions] == [
+        ["G", 'Guard, "small"\nor not', "1.0", "true", None], ["07", None, "1.5", "false", None]]
     assert dict(wh.table("stat_limits").dtypes)["max_value"] == "bigint"
     load_seed_directory(spark, folder, wh)
     assert wh.table("stat_limits").count() == 2
