@@ -52,17 +52,15 @@ def season_page_scan(pages: DataFrame, start: int, final: int,
                      base: str = PAGE_BASE) -> DataFrame:
     """(season_year, url, html) for each season from ``start`` to ``final`` inclusive.
 
-    The latest fetch of each url counts. A season without a page, or whose
-    latest fetch is not status 200, fails the job.
+    The latest fetch with status 200 counts for each url, so a failed refetch
+    does not block a page. A season without such a fetch fails the job.
     """
     spark = pages.sparkSession
     years = spark.range(start, final + 1).select(F.col("id").alias("season_year"))
     wanted = years.withColumn("url", season_url(base, F.col("season_year")))
-    latest = pages.groupBy("url").agg(
-        F.max_by(F.struct("status", "html"), "fetched_at").alias("page"))
+    latest = pages.where("status = 200").groupBy("url").agg(F.max_by(F.struct("html"), "fetched_at").alias("page"))
     joined = wanted.join(latest, "url", "left")
-    joined = require(joined, F.col("page").isNull() | (F.col("page.status") != 200),
-                     "a season page is missing or its latest fetch did not return status 200")
+    joined = require(joined, F.col("page").isNull(), "a season has no page that was fetched with status 200")
     return joined.select("season_year", "url", F.col("page.html").alias("html"))
 
 

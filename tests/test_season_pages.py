@@ -47,12 +47,13 @@ def _pages(spark, rows):
     return spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, html string")
 
 
-def test_scan_takes_latest_fetch_and_fails_on_bad_status(spark):
+def test_scan_takes_latest_good_fetch_and_fails_without_one(spark):
     import datetime as dt
     t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
     base = "https://example.invalid/SL_"
     pages = _pages(spark, [(f"{base}2001.html", t0, 503, "busy"),
                            (f"{base}2001.html", t1, 200, PAGE),
+                           (f"{base}2001.html", t1 + dt.timedelta(days=1), 429, "slow down"),
                            (f"{base}2002.html", t0, 404, "gone")])
     got = season_page_scan(pages, 2001, 2001, base).collect()
     assert [(r.season_year, r.html == PAGE) for r in got] == [(2001, True)]
