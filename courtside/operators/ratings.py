@@ -5,11 +5,14 @@ Spark does the heavy part: it reduces every season's games to a small table of
 teams squared, not by the number of games. One Python task per season then
 solves the season's small system exactly with numpy. Elo is sequential by
 definition (each game uses the ratings left by the previous one), so each
-season's games, one compact row per game, are replayed in order in one task.
+season's games, one compact row per game, stream in order through one task,
+which holds the current ratings only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -87,24 +90,27 @@ def solve_pagerank(edges: pd.DataFrame, damping: float = 0.85) -> pd.DataFrame:
     return pd.DataFrame({"season_id": season, "team_id": teams, "rank": rank})
 
 
-def replay_elo(games: pd.DataFrame, start: float = 1500.0, k: float = 20.0) -> pd.DataFrame:
-    """Elo ratings after one season's games, applied in (game_date, game number) order."""
-    season = games["season_id"].iloc[0]
-    games = games.sort_values(["game_date", "game_no"], kind="mergesort")
-    rating: dict = {}
-    played: dict = {}
-    for a, b, a_won in zip(games["team_a"], games["team_b"], games["a_won"]):
-        ra, rb = rating.get(a, start), rating.get(b, start)
-        expected_a = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
-        score_a = 1.0 if a_won else 0.0
-        rating[a] = ra + k * (score_a - expected_a)
-        rating[b] = rb + k * ((1.0 - score_a) - (1.0 - expected_a))
-        played[a] = played.get(a, 0) + 1
-        played[b] = played.get(b, 0) + 1
-    teams = sorted(rating)
-    return pd.DataFrame({"season_id": season, "team_id": teams,
-                         "games": [played[t] for t in teams],
-                         "rating": [rating[t] for t in teams]})
+def replay_elo(batches: Iterator[pd.DataFrame], start: float, k: float) -> Iterator[pd.DataFrame]:
+    """Replay games that come season by season and in order; only current ratings are held."""
+    season, rating, played = None, {}, {}
+
+    def table() -> pd.DataFrame:
+        teams = sorted(rating)
+        return pd.DataFrame({"season_id": season, "team_id": teams, "games": [played[t] for t in teams],
+                             "rating": [rating[t] for t in teams]})
+
+    for games in batches:
+        for now, a, b, a_won in zip(games["season_id"], games["team_a"], games["team_b"], games["a_won"]):
+            if now != season:
+                if rating:
+                    yield table()
+                season, rating, played = now, {}, {}
+            ra, rb = rating.get(a, start), rating.get(b, start)
+            change = k * ((1.0 if a_won else 0.0) - 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0)))
+            rating[a], rating[b] = ra + change, rb - change
+            played[a], played[b] = played.get(a, 0) + 1, played.get(b, 0) + 1
+    if rating:
+        yield table()
 
 
 def _ship() -> None:
@@ -136,5 +142,6 @@ def elo_ratings(games: DataFrame, start: float = 1500.0, k: float = 20.0) -> Dat
     """End-of-season Elo from one row per decided game:
     (season_id, game_date, game_no, team_a, team_b, a_won)."""
     _ship()
-    return games.groupBy("season_id").applyInPandas(
-        lambda pdf: replay_elo(pdf, start, k), ELO_SCHEMA)
+    ordered = (games.where("season_id IS NOT NULL").repartition("season_id")
+               .sortWithinPartitions("season_id", "game_date", "game_no"))
+    return ordered.mapInPandas(lambda batches: replay_elo(batches, start, k), ELO_SCHEMA)
