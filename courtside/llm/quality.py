@@ -1,13 +1,15 @@
 """Text quality by the perplexity of a Kneser-Ney language model.
 
 An interpolated modified Kneser-Ney model of character n-grams is trained on
-trusted documents. Spark counts the n-grams and joins the counts of each order
-with those of their contexts, sharded by context. A document is rejected when
-its perplexity lies above a limit set by quantiles of its language.
-
-Characters outside the most frequent ones of the trusted text share one
-symbol, so the model has at most ``SYMBOLS ** ORDER`` entries however large the
-corpus is. That bounds what is broadcast to score the documents.
+trusted documents. A document is rejected when its perplexity lies above a
+limit set by quantiles of its language.
+
+Every character counts as itself, and the model keeps every n-gram, so it grows
+with the trusted text. It is a table of weights that add up: the surprise of a
+text is a constant for each character less the weights of all its n-grams. The
+most frequent n-grams are broadcast, a bounded number; the others are joined
+with the documents that hold them. What a trusted document alone has taught the
+model does not count for that document.
 """
 
 from __future__ import annotations
@@ -17,17 +19,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import bloom
 from courtside.llm.common import read_table, stored
 from courtside.session import ship_by_value
 
-#: Bits of a symbol. Symbol 0 starts and ends a text, 1 is any rare character.
-SYMBOL_BITS = 6
-SYMBOLS = 1 << SYMBOL_BITS
-ORDER = 4
+ORDER = 5
+#: Code points that no text has a use for: the place before a text, its end, and a stand-in for
+#: NUL, which NumPy cuts off strings.
+START, END, NUL = 0x10FFFE, 0x10FFFF, 0xFFFF
+CODE_POINTS = 0x110000
+#: N-grams that are broadcast at most.
+FREQUENT = 1 << 18
 #: Characters' worth of the language's median that is mixed into each score, so that very
 #: short texts are not judged on a few characters.
 PRIOR_CHARS = 40.0
@@ -35,20 +41,13 @@ PRIOR_CHARS = 40.0
 #: of its distance from the median.
 UPPER, SLACK = 0.99, 1.5
 #: Texts of one batch are scored in blocks of about this many characters.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 
 
 def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
 
 
-def symbol_table(frequent: list[int]) -> np.ndarray:
-    """Maps each code point to its symbol."""
-    table = np.ones(0x110000, dtype=np.uint8)
-    table[frequent] = np.arange(2, 2 + len(frequent))
-    return table
-
-
 def blocks(texts: list[str | None]) -> Iterator[list[str]]:
     """``texts`` in runs of bounded length; a longer text is a run of its own."""
     run, size = [], 0
@@ -63,135 +62,227 @@ def blocks(texts: list[str | None]) -> Iterator[list[str]]:
         yield run
 
 
-def gram_codes(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all ``ORDER``-grams of the texts, and the number in each text.
+def text_flow(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in one array, the place before each text's first character, and their lengths.
 
-    A text of n characters has n + 1 n-grams: one for each character and one for its end.
+    ``START`` fills the n-grams that begin before a text, and ``END`` follows it.
     """
-    pad = np.zeros(ORDER - 1, dtype=np.uint8)
-    parts, sizes = [pad], []
+    before, after = np.full(ORDER - 1, START, dtype=np.uint32), np.array([END], dtype=np.uint32)
+    parts = [after]
     for text in texts:
-        parts += [table[characters(text)], np.zeros(ORDER - 1, dtype=np.uint8)]
-        sizes.append(len(text) + 1)
+        parts += [before, characters(text), after]
     flow = np.concatenate(parts)
-    codes = np.zeros(len(flow) - ORDER + 1, dtype=np.int32)
-    for k in range(ORDER):
-        codes = (codes << SYMBOL_BITS) | flow[k:len(flow) - ORDER + 1 + k]
-    starts = np.cumsum([0, *(s + ORDER - 2 for s in sizes)])
-    keep = np.ones(len(codes), dtype=bool)
-    for k in range(1, ORDER - 1):  # windows that begin inside the padding after a text
-        keep[starts[1:] - k] = False
-    return codes[keep], np.array(sizes)
-
-
-def _frequent_characters(trusted: DataFrame) -> list[int]:
-    @F.arrow_udf("array<struct<c: int, n: long>>")
-    def counts(texts: pa.Array) -> pa.Array:
-        total = np.zeros(0x110000, dtype=np.int64)
-        for run in blocks(texts.to_pylist()):
-            total += np.bincount(characters("".join(run)), minlength=len(total))
-        rows = [{"c": int(c), "n": int(total[c])} for c in np.flatnonzero(total)]
-        return pa.array([rows] + [[]] * (len(texts) - 1),
-                        pa.list_(pa.struct([("c", pa.int32()), ("n", pa.int64())])))
-
-    top = (trusted.select(F.explode(counts("text")).alias("x")).groupBy("x.c").agg(F.sum("x.n").alias("n"))
-           .orderBy(F.desc("n"), "c").limit(SYMBOLS - 2))
-    return [r.c for r in top.collect()]
-
-
-def count_grams(trusted: DataFrame, table: np.ndarray) -> DataFrame:
-    """(code, n) of each n-gram of the highest order in ``trusted`` (text)."""
-    shared = trusted.sparkSession.sparkContext.broadcast(table)
-
-    @F.arrow_udf("array<struct<code: int, n: long>>")
-    def grams(texts: pa.Array) -> pa.Array:
-        total: dict[int, int] = {}
-        for run in blocks(texts.to_pylist()):
-            codes, n = np.unique(gram_codes(run, shared.value)[0], return_counts=True)
-            for c, k in zip(codes.tolist(), n.tolist()):
-                total[c] = total.get(c, 0) + k
-        rows = [{"code": c, "n": k} for c, k in total.items()]
-        return pa.array([rows] + [[]] * (len(texts) - 1),
-                        pa.list_(pa.struct([("code", pa.int32()), ("n", pa.int64())])))
-
-    return (trusted.select(F.explode(grams("text")).alias("g"))
-            .groupBy("g.code").agg(F.sum("g.n").alias("n")))
-
-
-def kneser_ney(grams: DataFrame) -> DataFrame:
-    """Discounted shares of a modified Kneser-Ney model: (size, code, share, rest).
-
-    A row of n-gram ``code`` of ``size`` symbols holds ``share``, its discounted
-    count over its context's count. A row with a null share holds ``rest``, the
-    weight that context ``code`` gives to the next lower order. Lower orders
-    count the different symbols that precede an n-gram, not its occurrences.
+    flow[flow == 0] = NUL
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    return flow, np.cumsum(sizes + ORDER) - sizes - 1, sizes
+
+
+def places_from(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` successive places from ``first[i]`` on, for each i."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def mixed(codes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each code point."""
+    x = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+#: Factor of a character's hash by its distance from the end of the n-gram.
+FACTORS = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(ORDER)], dtype=np.uint64)
+
+
+def window_keys(flow: np.ndarray) -> Iterator[np.ndarray]:
+    """For each size up to ``ORDER``, the keys of the n-grams that end at each place."""
+    hashes = mixed(flow)
+    keys = hashes.copy()
+    yield keys
+    for k in range(1, ORDER):
+        keys[k:] += hashes[:-k] * FACTORS[k]
+        yield keys
+
+
+def gram_keys(grams: pa.Array) -> pa.Array:
+    """The keys that ``window_keys`` gives to n-grams."""
+    texts = grams.to_pylist()
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    back = np.repeat(ends, sizes) - 1 - np.arange(sizes.sum())
+    parts = mixed(characters("".join(texts))) * FACTORS[back]
+    return pa.array((np.add.reduceat(parts, ends - sizes) if texts else parts).view(np.int64))
+
+
+def count_grams(trusted: DataFrame) -> DataFrame:
+    """(gram, n, seen, low, high) of each n-gram of the highest order in ``trusted`` (key, text).
+
+    ``low`` and ``high`` are the least and greatest key of the documents that hold it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, done = batch["key"].to_numpy(zero_copy_only=False), 0
+            for run in blocks(batch["text"].to_pylist()):
+                flow, before, sizes = text_flow(run)
+                places = places_from(before + 1, sizes + 1)
+                for grams in window_keys(flow):
+                    pass
+                grams = grams[places]
+                order = np.argsort(grams, kind="stable")
+                grams = grams[order]
+                first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+                holder = np.repeat(keys[done:done + len(run)], sizes + 1)[order]
+                done += len(run)
+                shown = flow[places[order[first]][:, None] + np.arange(1 - ORDER, 1)]
+                n = np.diff(np.append(first, len(grams)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.ascontiguousarray(shown).view(f"<U{ORDER}").ravel().tolist(), pa.string()),
+                     pa.array(n), pa.array(np.minimum.reduceat(holder, first)),
+                     pa.array(np.maximum.reduceat(holder, first))], ["gram", "n", "low", "high"])
+
+    return (trusted.select("key", "text").mapInArrow(count, "gram string, n long, low long, high long")
+            .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n").alias("seen"),
+                                 F.min("low").alias("low"), F.max("high").alias("high")))
+
+
+def discounts(level: DataFrame) -> list[float]:
+    """What is taken off counts of 1, 2, and 3 or more."""
+    seen = {r["n"]: r["k"] for r in level.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
+    n1, n2, n3, n4 = (max(1, seen.get(i, 0)) for i in (1, 2, 3, 4))
+    y = n1 / (n1 + 2 * n2)
+    return [min(max(c, 0.05), i - 0.05) for i, c in
+            ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+
+
+def kneser_ney(grams: DataFrame) -> tuple[DataFrame, float]:
+    """The model as (gram, gain, rest, seen, low, high), and the bits of a character without any n-gram.
+
+    ``gain`` is what an n-gram adds to the log probability of its last
+    character over the next shorter one. ``rest`` is the log of what it leaves
+    to shorter contexts, as the context of a character. Lower orders count the
+    different characters that precede an n-gram, not its occurrences.
     """
-    out, level = None, grams
-    for size in range(ORDER, 0, -1):
-        level = stored(level, "gram-counts")
-        seen = {r["n"]: r["k"] for r in
-                level.where("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-        n1, n2, n3, n4 = (max(1, seen.get(i, 0)) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        cuts = [min(max(c, 0.05), i - 0.05) for i, c in
-                ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+    holders = [F.sum("seen").alias("seen"), F.min("low").alias("low"), F.max("high").alias("high")]
+    levels = [stored(grams, "gram-counts")]
+    for _ in range(1, ORDER):
+        shorter = F.expr("substring(gram, 2)").alias("gram")
+        levels.append(stored(levels[-1].groupBy(shorter).agg(F.count("*").alias("n"), *holders), "gram-counts"))
+    weights, below, alone = None, None, np.log2(CODE_POINTS)
+    for size, level in enumerate(reversed(levels), 1):
+        cuts = discounts(level)
         cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-        cells = level.withColumn("cut", cut).withColumn("context", F.shiftright("code", SYMBOL_BITS))
-        contexts = cells.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-        shares = cells.join(contexts, "context").select(
-            F.lit(size).alias("size"), "code", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"),
-            F.lit(None).cast("double").alias("rest"))
-        rests = contexts.select(F.lit(size), "context", F.lit(None).cast("double"),
-                                F.col("cuts") / F.col("total"))
-        out = shares.union(rests) if out is None else out.union(shares).union(rests)
-        shorter = F.col("code").bitwiseAND((1 << SYMBOL_BITS * (size - 1)) - 1)
-        level = level.groupBy(shorter.alias("code")).agg(F.count("*").alias("n"))
-    return out
-
-
-def surprise_table(model: dict[str, np.ndarray]) -> np.ndarray:
-    """Bits of surprise of the last symbol of each n-gram, all orders interpolated."""
-    below = np.full(SYMBOLS, 1 / SYMBOLS)
-    for size in range(1, ORDER + 1):
-        here = model["size"] == size
-        cell, context = here & ~np.isnan(model["share"]), here & np.isnan(model["share"])
-        rest = np.ones(SYMBOLS ** (size - 1), dtype=np.float32)
-        rest[model["code"][context]] = model["rest"][context]
-        now = (rest.reshape(-1, SYMBOLS ** max(0, size - 2), 1) * below.reshape(1, -1, SYMBOLS)
-               if size > 1 else rest.reshape(1, 1, 1) * below.reshape(1, 1, -1)).reshape(-1)
-        now[model["code"][cell]] += model["share"][cell]
-        below = now.astype(np.float32)
-    return -np.log2(below)
+        cells = level.withColumn("cut", cut).withColumn("context", F.substring("gram", 1, size - 1))
+        sums = [F.sum("n").alias("total"), F.sum("cut").alias("cuts")]
+        if size == 1:
+            every = cells.agg(*sums).first()
+            if every.total:
+                alone -= np.log2(every.cuts / every.total)
+            cells = (cells.withColumn("total", F.lit(every.total)).withColumn("cuts", F.lit(every.cuts))
+                     .withColumn("shorter", F.lit(1 / CODE_POINTS)))
+        else:
+            contexts = stored(cells.groupBy("context").agg(*sums, *holders), "gram-contexts")
+            cells = (cells.join(contexts.select("context", "total", "cuts"), "context")
+                     .withColumn("suffix", F.expr("substring(gram, 2)"))
+                     .join(below.select(F.col("gram").alias("suffix"), F.col("p").alias("shorter")), "suffix"))
+            weights = weights.union(contexts.select(
+                "context", F.lit(0.0), F.log2(F.col("cuts") / F.col("total")), "seen", "low", "high"))
+        left = F.col("cuts") / F.col("total") * F.col("shorter")
+        p = (F.col("n") - F.col("cut")) / F.col("total") + left
+        below = stored(cells.select("gram", p.alias("p"), F.log2(p / left).alias("gain"), "seen", "low", "high"),
+                       "gram-shares")
+        own = below.select("gram", "gain", F.lit(0.0).alias("rest"), "seen", "low", "high")
+        weights = own if weights is None else weights.union(own)
+    return weights.groupBy("gram").agg(F.sum("gain").alias("gain"), F.sum("rest").alias("rest"),
+                                       F.max("seen").alias("seen"), F.min("low").alias("low"), F.max("high").alias("high")), float(alone)
+
+
+def frequent_from(model: DataFrame) -> int:
+    """The least power of two such that at most ``FREQUENT`` n-grams were seen as often."""
+    sizes = model.groupBy(F.floor(F.log2("seen")).alias("power")).agg(F.count("*").alias("k")).collect()
+    least, total = 63, 0
+    for r in sorted(sizes, key=lambda r: -r.power):
+        total += r.k
+        if total > FREQUENT:
+            break
+        least = r.power
+    return 1 << least if least < 63 else (1 << 63) - 1
 
 
 class QualityModel:
-    """Scores texts by their mean bits of surprise for each character."""
+    """Scores texts by their bits of surprise, after training on ``trusted`` (key, text)."""
 
     def __init__(self, trusted: DataFrame) -> None:
-        ship_by_value(sys.modules[__name__])
-        table = symbol_table(_frequent_characters(trusted))
-        rows = kneser_ney(count_grams(trusted, table)).toArrow()
-        model = {c: rows[c].to_numpy() for c in rows.column_names}
-        self.shared = trusted.sparkSession.sparkContext.broadcast((table, model))
-
-    def surprise(self):
-        """Column function: struct of ``bits`` (their sum) and ``n`` (characters and end)."""
-        shared = self.shared
-
-        @F.arrow_udf("struct<bits: double, n: long>")
+        ship_by_value(sys.modules[__name__], bloom)
+        weights, self.alone = kneser_ney(count_grams(trusted))
+        holder = F.when(F.col("low") == F.col("high"), F.col("low")).alias("holder")
+        model = stored(weights.select(F.arrow_udf(gram_keys, "long")("gram").alias("gram"),
+                                      (F.col("gain") + F.col("rest")).alias("weight"), "seen", holder), "gram-weights")
+        frequent = (F.col("seen") >= frequent_from(model)) & F.col("holder").isNull()
+        top = model.where(frequent).select("gram", F.col("weight").cast("float").alias("weight")).toArrow()
+        self.others = stored(model.where(~frequent).select("gram", "weight", "holder"), "rare-grams")
+        self.shared = trusted.sparkSession.sparkContext.broadcast(
+            (top["gram"].to_numpy(), np.append(top["weight"].to_numpy(), np.float32(0)),
+             bloom.filter_table(self.others, "gram")))
+
+    def _partly(self):
+        """Column function: ``bits`` by the frequent n-grams, ``n`` and the other n-grams of a text."""
+        shared, alone = self.shared, self.alone
+
+        @F.arrow_udf("struct<bits: double, n: long, others: array<struct<gram: long, times: long>>>")
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table, surprise = shared.value[0], surprise_table(shared.value[1])
+            grams, weights, rare = shared.value
+            known = pa.array(grams)
             for texts in batches:
-                bits, sizes = [np.zeros(0)], [np.zeros(0, dtype=np.int64)]
-                for run in blocks(texts.to_pylist()):
-                    codes, n = gram_codes(run, table)
-                    bits.append(np.add.reduceat(surprise[codes].astype(np.float64), np.cumsum(n) - n))
-                    sizes.append(n)
-                yield pa.StructArray.from_arrays(
-                    [pa.array(np.concatenate(bits)), pa.array(np.concatenate(sizes))], ["bits", "n"])
+                done = [score_block(run, known, weights, rare, alone) for run in blocks(texts.to_pylist())]
+                yield pa.concat_arrays(done) if done else pa.array([], SCORE_TYPE)
 
         return score
 
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """``docs`` (key, text, ...) with ``bits`` and ``n`` (characters and end) instead of the text."""
+        rest = [c for c in docs.columns if c != "text"]
+        partly = stored(docs.select(*rest, self._partly()("text").alias("s"))
+                        .withColumn("at", F.monotonically_increasing_id()), "text-scores")
+        more = (partly.select("at", "key", F.explode("s.others").alias("o")).select("at", "key", "o.*")
+                .join(self.others, "gram").where("holder IS NULL OR holder <> key")
+                .groupBy("at").agg(F.sum(F.col("weight") * F.col("times")).alias("more")))
+        return partly.join(more, "at", "left").select(
+            *rest, (F.col("s.bits") - F.coalesce("more", F.lit(0.0))).alias("bits"), F.col("s.n").alias("n"))
+
+
+SCORE_TYPE = pa.struct([("bits", pa.float64()), ("n", pa.int64()),
+                        ("others", pa.list_(pa.struct([("gram", pa.int64()), ("times", pa.int64())])))])
+
+
+def score_block(texts: list[str], known: pa.Array, weights: np.ndarray, rare: np.ndarray, alone: float) -> pa.Array:
+    """Bits by the ``known`` n-grams, length, and the n-grams that pass the filter ``rare``, for each text."""
+    flow, before, sizes = text_flow(texts)
+    places = places_from(before, sizes + 2)
+    starts = np.cumsum(sizes + 2) - sizes - 2
+    gained, found_at, found = np.zeros(len(places), dtype=np.float32), [], []
+    for keys in window_keys(flow):
+        keys = keys[places].view(np.int64)
+        at = pc.index_in(pa.array(keys), value_set=known).fill_null(len(known)).to_numpy()
+        gained += weights[at]
+        open_at = np.flatnonzero(at == len(known))
+        open_at = open_at[bloom.probe(rare, keys[open_at])]
+        found_at.append(open_at)
+        found.append(keys[open_at])
+    text = np.searchsorted(starts, np.concatenate(found_at), side="right") - 1
+    grams = np.concatenate(found)
+    order = np.lexsort((grams, text))
+    text, grams = text[order], grams[order]
+    new = np.ones(len(grams), dtype=bool)
+    new[1:] = (grams[1:] != grams[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    others = pa.StructArray.from_arrays(
+        [pa.array(grams[first]), pa.array(np.diff(np.append(first, len(grams))))], ["gram", "times"])
+    offsets = np.searchsorted(text[first], np.arange(len(texts) + 1)).astype(np.int32)
+    bits = alone * (sizes + 1) - np.add.reduceat(gained.astype(np.float64), starts)
+    return pa.StructArray.from_arrays(
+        [pa.array(bits), pa.array(sizes + 1), pa.ListArray.from_arrays(pa.array(offsets), others)],
+        ["bits", "n", "others"])
+
 
 def language_limits(scores: DataFrame) -> DataFrame:
     """(lang, middle, most) from the trusted documents in ``scores`` (lang, bits, n).
@@ -207,8 +298,13 @@ def language_limits(scores: DataFrame) -> DataFrame:
         (F.col("q")[1] + SLACK * (F.col("q")[1] - F.col("q")[0])).alias("most"))
 
 
+def document_key() -> Column:
+    """A 64-bit key of all that a verdict depends on."""
+    return F.xxhash64("doc_id", "text", "lang")
+
+
 def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as ``row``, with ``perplexity``, ``most`` and ``accepted``.
+    """(key, doc_id, lang, perplexity, most, accepted) for each row of ``docs``.
 
     ``docs`` has doc_id, text and lang; ``trusted_ids`` (doc_id) names the
     documents to learn from. Perplexity is per character. Null texts count as
@@ -216,24 +312,20 @@ def judge(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     every row is accepted.
     """
     ids = stored(trusted_ids.where("doc_id IS NOT NULL").select("doc_id").distinct()
-                 .withColumn("key", F.xxhash64("doc_id")), "trusted-ids")
-    known = bloom.membership(ids, "key")
-    trusted = (docs.select("doc_id", "text", "lang").where(known(F.xxhash64("doc_id")))
-               .join(ids, "doc_id", "left_semi"))
-    score = QualityModel(trusted).surprise()
-    scores = trusted.select("lang", score("text").alias("s")).select("lang", "s.*")
-    limits = stored(language_limits(scores), "language-limits")
+                 .withColumn("id_key", F.xxhash64("doc_id")), "trusted-ids")
+    known = bloom.membership(ids, "id_key")
+    texts = docs.select(document_key().alias("key"), "doc_id", "lang", "text")
+    trusted = texts.where(known(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi")
+    scores = stored(QualityModel(trusted).scores(texts), "document-scores")
+    limits = stored(language_limits(scores.join(ids, "doc_id", "left_semi")), "language-limits")
     own = limits.where("NOT every").select(F.col("lang").alias("own_lang"), "middle", "most")
-    every = limits.where("every").select(F.col("middle").alias("any_middle"), F.col("most").alias("any_most"))
-    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                         score("text").alias("s"), F.col("lang").alias("doc_lang"))
-    first = every.agg(F.first("any_middle").alias("any_middle"), F.first("any_most").alias("any_most")).first()
-    middle = F.coalesce("middle", F.lit(first.any_middle).cast("double"), F.lit(0.0))
-    most = F.coalesce("most", F.lit(first.any_most).cast("double"), F.lit(float("inf")))
-    rate = (F.col("s.bits") + PRIOR_CHARS * middle) / (F.col("s.n") + PRIOR_CHARS)
-    return (scored.join(own, F.col("doc_lang").eqNullSafe(F.col("own_lang")), "left")
-            .select("row", F.pow(F.lit(2.0), rate).alias("perplexity"), F.pow(F.lit(2.0), most).alias("most"),
-                    (rate <= most).alias("accepted")))
+    every = limits.where("every").agg(F.first("middle").alias("middle"), F.first("most").alias("most")).first()
+    middle = F.coalesce("middle", F.lit(every.middle).cast("double"), F.lit(0.0))
+    most = F.coalesce("most", F.lit(every.most).cast("double"), F.lit(float("inf")))
+    rate = (F.col("bits") + PRIOR_CHARS * middle) / (F.col("n") + PRIOR_CHARS)
+    return (scores.join(F.broadcast(own), F.col("lang").eqNullSafe(F.col("own_lang")), "left")
+            .select("key", "doc_id", "lang", F.pow(F.lit(2.0), rate).alias("perplexity"),
+                    F.pow(F.lit(2.0), most).alias("most"), (rate <= most).alias("accepted")))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
@@ -242,12 +334,21 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text the model rejects, all columns unchanged."""
-    return judge(docs, trusted_documents(labels)).where("accepted").select("row.*")
+    """``docs`` without the rows whose text the model rejects, all columns unchanged.
+
+    A Bloom filter of the rejected keys lets most other rows pass without a shuffle.
+    """
+    poor = stored(judge(docs, trusted_documents(labels)).where("NOT accepted")
+                  .select(F.col("key").alias("poor_key")).distinct(), "rejected-texts")
+    touched = bloom.membership(poor, "poor_key")
+    # Packing the row keeps its columns apart from the key.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), document_key().alias("key"))
+    checked = rows.where(touched(F.col("key"))).join(poor, F.col("key") == F.col("poor_key"), "left_anti")
+    return rows.where(~touched(F.col("key"))).union(checked).select("row.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Perplexity, limit and verdict of every document."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     return judge(docs, trusted_documents(read_table(spark, root, "labels"))).select(
-        "row.doc_id", "row.lang", "perplexity", "most", "accepted")
+        "doc_id", "lang", "perplexity", "most", "accepted")

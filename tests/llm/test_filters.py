@@ -81,13 +81,35 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
 
 
 def test_quality_model_is_a_distribution(spark):
-    quality.QualityModel(odd_docs(spark).select("text"))
-    table = quality.symbol_table([ord(c) for c in "abc "])
-    grams = spark.createDataFrame([(int(c), 1) for c in quality.gram_codes(["abc cab", "", "bca"], table)[0]],
-                                  "code int, n long").groupBy("code").agg({"n": "sum"}).toDF("code", "n")
-    rows = quality.kneser_ney(grams).toArrow()
-    bits = quality.surprise_table({c: rows[c].to_numpy() for c in rows.column_names})
-    assert np.allclose(np.exp2(-bits.astype(np.float64)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=1e-3)
+    texts = spark.createDataFrame([(1, "abc cab"), (2, ""), (3, "bca")], "key long, text string")
+    rows, alone = quality.kneser_ney(quality.count_grams(texts))
+    model = {r.gram: r for r in rows.collect()}
+    start, end = chr(quality.START), chr(quality.END)
+    seen = ["a", "b", "c", " ", end]
+    for before in (start * 4, start * 3 + "a", "bc c", "abca", "zzzz", "zzab"):
+        left = sum(model[before[k:]].rest for k in range(4) if before[k:] in model)
+        gains = [sum(model[g].gain for g in ((before + c)[k:] for k in range(5)) if g in model) for c in seen]
+        unseen = (quality.CODE_POINTS - len(seen)) * 2 ** (left - alone)
+        assert np.isclose(sum(2 ** (left + g - alone) for g in gains) + unseen, 1, atol=1e-6)
+
+
+@pytest.mark.parametrize("frequent", [1 << 18, 50])
+def test_quality_tells_scrambled_text_in_a_rare_script(spark, monkeypatch, frequent):
+    monkeypatch.setattr(quality, "FREQUENT", frequent)
+    # Made up for the test: a little Greek beside much text in scripts with many characters, and the
+    # same Greek with its letters shuffled while the spaces stay.
+    greek = str.maketrans("abcdefghijklmnorstu", "αβγδεζηθικλμνξορστυ")
+    wide = ["".join(chr(0x4E00 + (7 * i + k) % 90) for k in range(1500)) for i in range(60)]
+    texts = [prose(i, 60) for i in range(200)] + wide + [prose(i, 60).translate(greek) for i in range(500, 530)]
+    scrambled = []
+    for t in texts[-10:]:
+        letters = iter(random.Random(1).sample(t.replace(" ", ""), len(t.replace(" ", ""))))
+        scrambled.append("".join(c if c == " " else next(letters) for c in t))
+    rows = [(i, t, "el" if i >= 260 else "en", None, None, None, None) for i, t in enumerate(texts + scrambled)]
+    labels = spark.createDataFrame([(i, 1) for i in range(280)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.drop_poor(spark.createDataFrame(rows, DOCS_DDL), labels).collect()}
+    assert set(range(280, 290)) <= kept
+    assert not kept & set(range(290, 300))
 
 
 def test_quality_without_trusted_text(spark):
