@@ -3,9 +3,10 @@
 Emails, IP addresses, card numbers and phone numbers in their usual form are
 found first. They are the seeds: the words before them become lexical patterns.
 Identifiers in a disguised or local form are candidates. Spark scores the graph
-of patterns and identifiers in rounds: a pattern is as good as the identifiers
-that it introduces, and an identifier as good as its best pattern. Candidates
-that good patterns introduce are added. Everything runs on column expressions.
+of patterns and identifiers until nothing changes: a pattern is as good as the
+identifiers that it introduces, and an identifier as good as its best pattern.
+Candidates that good patterns introduce are added wherever they occur, and help
+to find further patterns. Everything runs on column expressions.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Characters before an identifier that are looked at, and the words of them that make a pattern.
 CONTEXT_CHARS = 60
 CONTEXT = r"([^\s]+\s+[^\s]+)\s*$"
-#: Seeds that a pattern needs, the score from which it is trusted, and rounds of scoring.
-LEAST_SEEDS, TRUSTED, ROUNDS = 3, 0.8, 3
+#: Known identifiers that a pattern needs, and the score from which patterns and identifiers are trusted.
+LEAST_KNOWN, TRUSTED = 3, 0.8
+#: Scores that rise by less have settled.
+SETTLED = 1e-9
 
 
 def digits(value: Column) -> Column:
@@ -105,34 +108,44 @@ def context(text: Column, start: Column) -> Column:
 
 
 def trusted_mentions(mentions: DataFrame) -> DataFrame:
-    """The mentions (kind, context, value, seed, ...) that are no seeds but follow a trusted pattern.
+    """The mentions (kind, context, value, seed, ...) of identifiers that are no seeds but follow a trusted pattern somewhere.
 
     A pattern is a kind with its context. Its score is the mean score of the
     different identifiers it introduces, with one unknown identifier added.
+    Identifiers that owe their score to the pattern itself would raise it a
+    little in every round; leaving them out of the mean gives the score at
+    which that ends. So the rounds follow the chains of patterns only.
     """
     edges = stored(mentions.where("context <> ''").groupBy("kind", "context", "value")
                    .agg(F.max("seed").alias("seed")), "context-graph")
-    scored = edges.withColumn("score", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
-        patterns = (scored.groupBy("kind", "context")
-                    .agg((F.sum("score") / (F.count("*") + 1)).alias("pattern_score"),
-                         F.sum(F.col("seed").cast("int")).alias("seeds"))
-                    .where(F.col("seeds") >= LEAST_SEEDS).drop("seeds"))
-        patterns = stored(patterns, "context-patterns")
-        best = (edges.join(patterns, ["kind", "context"]).groupBy("kind", "value")
-                .agg(F.max("pattern_score").alias("best")))
-        scored = edges.join(best, ["kind", "value"], "left").withColumn(
-            "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best")
-    good = patterns.where(F.col("pattern_score") >= TRUSTED).select("kind", "context")
-    return mentions.where("NOT seed").join(good, ["kind", "context"])
+    candidates = stored(edges.where("NOT seed").drop("seed"), "context-candidates")
+    patterns = stored(edges.groupBy("kind", "context")
+                      .agg(F.count("*").alias("n"), F.sum(F.col("seed").cast("int")).alias("seeds"))
+                      .where("seeds < n").withColumn("score", F.lit(0.0)), "context-patterns")
+    while True:
+        linked = candidates.join(patterns.select("kind", "context", "score"), ["kind", "context"])
+        best = stored(linked.groupBy("kind", "value").agg(F.max("score").alias("best")), "candidate-scores")
+        better = F.col("best") > F.col("score")
+        support = linked.join(best, ["kind", "value"]).groupBy("kind", "context").agg(
+            F.sum(F.when(better, F.col("best")).otherwise(0.0)).alias("others"),
+            F.sum(F.when(better, 0).otherwise(1)).alias("own"),
+            F.sum((F.col("best") >= TRUSTED).cast("int")).alias("found"))
+        score = F.when(F.col("seeds") + F.col("found") >= LEAST_KNOWN,
+                       (F.col("seeds") + F.col("others")) / (F.col("n") + 1 - F.col("own"))).otherwise(0.0)
+        scored = stored(patterns.withColumnRenamed("score", "before").join(support, ["kind", "context"])
+                        .select("kind", "context", "n", "seeds", "before", score.alias("score")), "context-patterns")
+        if scored.where(F.col("score") > F.col("before") + SETTLED).isEmpty():
+            break
+        patterns = scored.drop("before")
+    return mentions.where("NOT seed").join(best.where(F.col("best") >= TRUSTED).drop("best"), ["kind", "value"])
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
     """(doc_id, base, added) for each row of ``docs`` (doc_id, text).
 
     Both hold (kind, start, end, value, context). ``base`` has the usual forms:
-    leftmost matches of each kind that pass its check. ``added`` has what
-    trusted contexts introduce and no base span overlaps. Null texts count as empty.
+    leftmost matches of each kind that pass its check. ``added`` has all mentions
+    of what trusted contexts introduce, if no base span overlaps. Null texts count as empty.
     """
     text = F.coalesce("text", F.lit(""))
     base, other = all_matches(text, USUAL, checked=True), all_matches(text, OTHER, checked=False)

@@ -141,6 +141,23 @@ def test_trusted_context_introduces_unseen_numbers(spark):
     assert added == {9: ["555-010-1234"]}
 
 
+def test_many_disguised_identifiers_after_a_usual_context(spark):
+    texts = [f"write to a{i}@example.org" for i in range(20)] + [f"write to b{i} [at] example [dot] org" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in pii.find_identifiers(docs).collect() if r.added} == set(range(20, 220))
+
+
+def test_found_numbers_lead_to_further_contexts(spark):
+    texts = [f"call me at +1 555 010 {1000 + i}" for i in range(30)]
+    texts += [f"call me at 555-010-{2000 + i}" for i in range(15)]
+    texts += [f"my fax is 555-010-{2000 + i}" for i in range(12)] + ["my fax is 555-010-3000", "555-010-3000 again"]
+    untrusted = len(texts)
+    texts += [f"part number is 555-020-{4000 + i}" for i in range(20)] + ["part number is 555-010-2001"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id for r in pii.find_identifiers(docs).collect() if r.added}
+    assert added == {*range(30, untrusted), len(texts) - 1}
+
+
 def test_url_rules_and_templates(spark):
     urls = ["https://a.example.org/es/1", "http://EXAMPLE.org/en/1x?q", "http://example.org/en/2", "http://x.com/fr/9#t",
             None, "no scheme", "http://h.com", "x://y.com/de/1?u=http://z"]
