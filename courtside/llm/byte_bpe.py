@@ -29,6 +29,8 @@ from courtside.llm.common import read_table
 from courtside.session import ship_by_value
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Pairs of tokens that one task remembers.
+PAIRS = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,10 +40,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairs:
-    """Encoder and decoder for one table of ranks, which must hold all single bytes."""
+    """Encoder for one table of ranks, which must hold all single bytes."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.ranks = ranks
         self.found = ahocorasick.Automaton()
         for token in ranks:
             self.found.add_word(token.decode("latin-1"), len(token))
@@ -68,7 +70,7 @@ class BytePairs:
         """Whether merging the two tokens' bytes gives the two tokens again."""
         fits = self.pairs.get((left, right))
         if fits is None:
-            if len(self.pairs) >= chunks.MEMORY:
+            if len(self.pairs) >= PAIRS:
                 self.pairs.clear()
             fits = self.pairs[left, right] = self.merge(left + right) == [left, right]
         return fits
@@ -115,8 +117,10 @@ class BytePairs:
                 size = self.shorter(token)
         return out
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
+
+def decode_ids(tokens: dict[int, bytes], ids: bytes | None) -> bytes:
+    """The bytes of little-endian unsigned 32-bit ids, where ``tokens`` has each id's bytes."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
 
 
 class Codec:
@@ -137,9 +141,9 @@ def _functions(ranks: Broadcast):
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(ranks.value)
+        tokens = {rank: token for token, rank in ranks.value.items()}
         for ids in batches:
-            yield pa.array([pairs.decode(x) for x in ids.to_pylist()], pa.binary())
+            yield pa.array([decode_ids(tokens, x) for x in ids.to_pylist()], pa.binary())
 
     return encode, decode
 

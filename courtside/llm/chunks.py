@@ -8,13 +8,16 @@ cut there, and words that return are encoded once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import regex
 
 #: The public split pattern of byte-level BPE vocabularies.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Chunks, and parts of them, that one task remembers.
-MEMORY = 400_000
+#: Bytes of results that one memory of a task holds, about.
+MEMORY_BYTES = 48 << 20
+#: Bytes that an entry takes besides its text and its result, about.
+ENTRY_BYTES = 200
 
 
 def chunks(text: str) -> list[str]:
@@ -27,28 +30,36 @@ def chunks(text: str) -> list[str]:
 
 
 class Memory(dict):
-    """Results of ``work`` by argument, forgotten all at once when they are too many."""
+    """Results of ``work`` by argument, forgotten all at once when they take too many bytes."""
 
     def __init__(self, work: Callable[[str], bytes]) -> None:
-        self.work = work
+        self.work, self.size = work, 0
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= MEMORY:
+        found = self.work(text)
+        self.size += len(text) + len(found) + ENTRY_BYTES
+        if self.size > MEMORY_BYTES:
             self.clear()
-        found = self[text] = self.work(text)
+            self.size = 0
+        self[text] = found
         return found
 
 
+def encode_chunk(parts: Memory, chunk: str) -> bytes:
+    if chunk.removeprefix(" ").isalpha():
+        return parts[chunk]
+    return b"".join(map(parts.__getitem__, SPLIT.findall(chunk)))
+
+
 class ChunkEncoder:
-    """Encodes texts by ``encode_part``, which gives the ids of one match of the split pattern."""
+    """Encodes texts by ``encode_part``, which gives the ids of one match of the split pattern.
 
-    def __init__(self, encode_part: Callable[[str], bytes]) -> None:
-        self.parts, self.chunks = Memory(encode_part), Memory(self.encode_chunk)
+    Nothing in here refers back to the encoder, so its memories go with it when
+    a task ends, and do not add up in workers that serve several tasks.
+    """
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        if chunk.removeprefix(" ").isalpha():
-            return self.parts[chunk]
-        return b"".join(map(self.parts.__getitem__, SPLIT.findall(chunk)))
+    def __init__(self, encode_part: Callable[[str], bytes]) -> None:
+        self.chunks = Memory(partial(encode_chunk, Memory(encode_part)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         return [b"".join(map(self.chunks.__getitem__, chunks(t or ""))) for t in texts]

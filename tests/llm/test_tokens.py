@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import struct
+import weakref
 import zlib
 
 import numpy as np
@@ -18,6 +20,7 @@ from tests.llm.rows import empty_docs, odd_docs
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = byte_bpe.read_ranks(os.path.join(FOLDER, byte_bpe.VOCABULARY))
 PAIRS = byte_bpe.BytePairs(RANKS)
+TOKENS = {rank: token for token, rank in RANKS.items()}
 ENCODER = chunks.ChunkEncoder(PAIRS.encode_part)
 PUBLIC = tiktoken.Encoding("test", pat_str=chunks.SPLIT.pattern, mergeable_ranks=RANKS, special_tokens={})
 DEFINITION = open(os.path.join(FOLDER, token_store.VOCABULARY), encoding="utf-8").read()
@@ -36,7 +39,7 @@ def test_ids_equal_the_public_encoders(text):
     ids = ENCODER.encode([text])[0]
     want = PUBLIC.encode_ordinary(text)
     assert ids == struct.pack(f"<{len(want)}I", *want)
-    assert PAIRS.decode(ids) == text.encode()
+    assert byte_bpe.decode_ids(TOKENS, ids) == text.encode()
     stored = np.frombuffer(CHUNKED.encode([text])[0], LIBRARY.type)
     assert stored.tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
@@ -46,6 +49,26 @@ def test_long_parts_stay_exact():
         assert np.frombuffer(ENCODER.encode([text])[0], "<u4").tolist() == PUBLIC.encode_ordinary(text)
 
 
+def test_a_finished_encoder_is_freed_at_once():
+    encoder = chunks.ChunkEncoder(byte_bpe.BytePairs(RANKS).encode_part)
+    encoder.encode(["some words and more words"])
+    memory = weakref.ref(encoder.chunks)
+    gc.disable()
+    try:
+        del encoder
+        assert memory() is None
+    finally:
+        gc.enable()
+
+
+def test_memories_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr(chunks, "MEMORY_BYTES", 5_000)
+    memory = chunks.Memory(str.encode)
+    for i in range(200):
+        assert memory[str(i) * 20] == (str(i) * 20).encode()
+        assert memory.size <= 5_000 and len(memory) <= 25
+
+
 def test_documents_round_trip(spark):
     docs = odd_docs(spark)
     rows = byte_bpe.encode_documents(docs, os.path.join(FOLDER, byte_bpe.VOCABULARY)).collect()
