@@ -72,21 +72,32 @@ def fct_player_season(fact: DataFrame) -> DataFrame:
         F.sum("is_30_plus").cast("bigint").alias("games_30_plus"))
 
 
+def player_team_totals(fact: DataFrame) -> DataFrame:
+    """The fact as one row per (season, player, team): sums, counts of known values, and games."""
+    return fact.groupBy("season_id", "player_id", "team_id").agg(
+        F.sum("pts").alias("pts"), F.sum("reb").alias("reb"), F.sum("ast").alias("ast"),
+        F.count("pts").alias("n_pts"), F.count("reb").alias("n_reb"),
+        F.count("ast").alias("n_ast"), F.count_distinct("game_id").alias("games"))
+
+
 def rpt_player_season_stats(fact: DataFrame, players: DataFrame, teams: DataFrame,
                             seasons: DataFrame) -> DataFrame:
     """Per season label, player and team: totals, averages and games played.
 
     Inner joins to both dimensions and the season list drop orphans and
     unlisted seasons; a dimension row repeated k times counts the fact k times.
-    The fact is first reduced to one row per (season, player, team), so the
-    joins see one row per group instead of one per game, and each dimension is
-    reduced to (key, name, copies); sums are weighted by the copies, which
-    gives exactly the totals of joining row by row.
     """
-    per_group = fact.groupBy("season_id", "player_id", "team_id").agg(
-        F.sum("pts").alias("pts"), F.sum("reb").alias("reb"), F.sum("ast").alias("ast"),
-        F.count("pts").alias("n_pts"), F.count("reb").alias("n_reb"),
-        F.count("ast").alias("n_ast"), F.count_distinct("game_id").alias("games"))
+    return player_season_report(player_team_totals(fact), players, teams, seasons)
+
+
+def player_season_report(per_group: DataFrame, players: DataFrame, teams: DataFrame,
+                         seasons: DataFrame) -> DataFrame:
+    """The player season report from the rows of ``player_team_totals``.
+
+    The joins see one row per (season, player, team) instead of one per game,
+    and each dimension is reduced to (key, name, copies); sums are weighted by
+    the copies, which gives exactly the totals of joining row by row.
+    """
     player_names = players.groupBy("player_id", F.col("full_name").alias("player_name")) \
                           .agg(F.count(F.lit(1)).alias("p_copies"))
     team_names = teams.groupBy("team_id", "team_name").agg(F.count(F.lit(1)).alias("t_copies"))

@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.expressions import nan_to_null
-from courtside.plans import ingest, models
-from courtside.schemas import BOX_SCORES_DDL, GAME_LOG_DDL, ddl_columns
+from courtside.plans import ingest
+from courtside.schemas import BOX_SCORES_DDL, GAME_LOG_DDL
 from courtside.session import checkpoint_root
 from courtside.sources.catalog import path_exists
 from courtside.streaming.game_store import GameStore
+from courtside.streaming.warehouse_store import WarehouseStore
 
 
-TEAM_REPORT_DDL = ("season string, team_id bigint, team_name string, avg_points double, avg_rebounds double, "
-                   "avg_assists double, avg_fg_pct double, avg_plus_minus double, games_played bigint")
 
 
 def _drain(writer, checkpoint: str) -> None:
@@ -47,51 +46,34 @@ def upsert_games_stream(spark: SparkSession, landing: str, store_root: str, chec
     return store.games()
 
 
-def team_season_stats_stream(spark: SparkSession, landing: str, seasons: DataFrame,
-                             store_root: str, report_path: str, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
-    """Maintain the team season report from streamed game rows.
+def team_season_stats_stream(spark: SparkSession, landing: str, seasons: DataFrame, store_root: str,
+                             checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Maintain the team season report from streamed game rows; returns the report.
 
-    After each micro-batch the report rows of the seasons it touched are
-    recomputed from the stored games and replace those partitions, so a
-    correction replaces its earlier version instead of adding to it. Games
-    whose rows are in conflict are left out until a newer row settles them; if
-    any are left when all files are read, the job fails.
+    Every micro-batch goes to the :class:`WarehouseStore`, which reports the
+    seasons anew that it touches. A correction replaces its earlier version,
+    also where it moves a game to another season. If different rows of a game
+    still share the newest landing time when all files are read, the job fails.
     """
-    store = GameStore(spark, store_root)
-
-    def publish(batch: DataFrame, _: int) -> None:
-        touched = store.merge(batch)
-        if not touched:
-            return
-        union = models.games_union(store.games(settled_only=True))
-        report = models.rpt_team_season_stats(union.where(F.col("season_id").isin(touched)), seasons)
-        (report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("season").parquet(report_path))
-
+    store = WarehouseStore(spark, store_root)
+    store.load_master_lists(seasons=seasons)
     stream = read_landing(spark, landing, GAME_LOG_DDL, files_per_batch)
-    _drain(stream.writeStream.foreachBatch(publish), checkpoint)
-    store.games().select("GAME_ID").write.format("noop").mode("overwrite").save()
-    if not path_exists(spark, report_path):
-        return spark.createDataFrame([], TEAM_REPORT_DDL)
-    return spark.read.schema(TEAM_REPORT_DDL).parquet(report_path).select(*ddl_columns(TEAM_REPORT_DDL))
+    _drain(stream.writeStream.foreachBatch(lambda df, _: store.refresh(game_rows=df)), checkpoint)
+    return store.table("rpt_team_season_stats")
 
 
-def append_box_lines_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+def append_box_lines_stream(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
-    """Append distinct normalized box lines to a Parquet table, exactly once.
+    """Keep a table of distinct normalized box lines from streamed ones; returns the table.
 
-    Streaming de-duplication keeps every line seen so far in the state store
-    (partitioned by the line's hash across the shuffle partitions), so a copy
-    landed in a later micro-batch is still dropped. The file sink's log and
-    the checkpoint make restarts neither lose nor repeat lines.
+    A micro-batch is compared with the stored lines of its own games only, so
+    the stream itself keeps no state, and copies that land much later still
+    add nothing. Replaying a micro-batch after a failure changes nothing.
     """
-    lines = ingest.normalize_box_lines(read_landing(spark, landing, BOX_SCORES_DDL,
-                                                    files_per_batch))
-    writer = lines.dropDuplicates().writeStream.format("parquet").option("path", sink) \
-                  .outputMode("append")
-    _drain(writer, checkpoint)
-    return spark.read.parquet(sink)
+    store = WarehouseStore(spark, store_root)
+    stream = read_landing(spark, landing, BOX_SCORES_DDL, files_per_batch)
+    _drain(stream.writeStream.foreachBatch(lambda df, _: store.refresh(box_lines=df)), checkpoint)
+    return store.table("box_lines")
 
 
 ALERT_KEYS = ["GAME_ID", "TEAM_ID", "PLAYER_ID", "PTS"]

@@ -105,10 +105,10 @@ def test_stop_between_the_writes_loses_nothing(spark, monkeypatch):
 
 def test_team_report_of_unlisted_seasons_is_empty(spark):
     base = tempfile.mkdtemp(prefix="report-")
-    landing, store, report, cp = (os.path.join(base, p) for p in ("landing", "store", "report", "cp"))
+    landing, store, cp = (os.path.join(base, p) for p in ("landing", "store", "cp"))
     land(spark, landing, "b0", rows_batches()[0], GAME_LOG_DDL)
     seasons = spark.createDataFrame([(1999, "1999-2000", 1999, 2000, False)], SEASONS_DDL)
-    got = streams.team_season_stats_stream(spark, landing + "/*", seasons, store, report, cp)
+    got = streams.team_season_stats_stream(spark, landing + "/*", seasons, store, cp)
     assert got.count() == 0 and got.columns[0] == "season"
 
 
