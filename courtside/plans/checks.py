@@ -7,15 +7,17 @@ failures, passed) for every check, passing or not, as one DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.expressions import composite_key
 from courtside.operators import checks as ops
 from courtside.plans.models import MODEL_CTES_SQL
 from courtside.plans.warehouse import LandedData
+from courtside.session import checkpoint_root
 
 # Declared not-null columns: raw tables, season list, dimensions and the fact.
 NOT_NULL_TARGETS = [
@@ -158,64 +160,76 @@ def unique_player_season_violations(season_fact: DataFrame) -> DataFrame:
     return ops.groups_with_count_above(season_fact, ["player_id", "season_id"])
 
 
-def run_check_suite(tables: CheckInputs) -> DataFrame:
+def row_checks(table: str) -> dict[str, Column]:
+    """The failures of each check that looks at single rows of ``table``, as aggregates by check name."""
+    found = {f"not_null.{table}.{c}": F.count_if(F.col(c).isNull())
+             for t, columns in NOT_NULL_TARGETS if t == table for c in columns}
+    if table == "fct_player_games":
+        found |= {f"accepted_range.{table}.{c}": F.count_if(F.col(c).isNotNull() & ~F.col(c).between(lo, hi))
+                  for c, (lo, hi) in STAT_RANGES.items()}
+    return found
+
+
+def watched(df: DataFrame, table: str) -> tuple[DataFrame, Observation]:
+    """``df``, and its row checks, which are known as soon as ``df`` has been written once."""
+    seen = Observation()
+    return df.observe(seen, *[failures.alias(name) for name, failures in row_checks(table).items()]), seen
+
+
+def _check_rows(df: DataFrame, table: str, failures: dict[str, Column]) -> DataFrame:
+    """(check_name, table_name, failures) for aggregates over ``df``, in one pass."""
+    row = df.agg(*[c.alias(f"n{i}") for i, c in enumerate(failures.values())])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"),
+                 F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("bigint").alias("failures"))
+        for i, name in enumerate(failures)])))
+
+
+def run_check_suite(tables: CheckInputs, measured: dict[str, int] | None = None) -> DataFrame:
     """All 32 checks as (check_name, table_name, failures, passed).
 
-    Failures count the rows each check returns. Row-level checks of one table
-    share a scan; the union is evaluated as one job.
+    Failures count the rows each check returns. ``measured`` has the row checks
+    that were taken while a table was written; the others need a scan. Grouped
+    checks of the player game fact read it four times: by game, team and side,
+    by game and player, by player, and for long minutes.
     """
-    fact = tables.fct_player_games
-
-    def counted(name: str, table: str, violations: DataFrame) -> DataFrame:
-        return violations.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), "failures")
-
-    not_null = not_null_report(tables).select(
-        F.concat(F.lit("not_null."), F.col("table_name"), F.lit("."), F.col("column_name"))
-         .alias("check_name"), "table_name", "failures")
-    fact_rows = fact.agg(
-        *[F.count_if(F.col(c).isNotNull() & ~F.col(c).between(lo, hi)).alias(c)
-          for c, (lo, hi) in STAT_RANGES.items()])
-    ranges = fact_rows.select(F.inline(F.array(*[
-        F.struct(F.lit(f"accepted_range.fct_player_games.{c}").alias("check_name"),
-                 F.lit("fct_player_games").alias("table_name"), F.col(c).alias("failures"))
-        for c in STAT_RANGES])))
-    uniques = unique_key_violations(tables).groupBy("check_name").agg(
-        F.count(F.lit(1)).alias("failures"))
-    unique_names = tables.fct_player_games.sparkSession.createDataFrame(
-        [("unique.dim_teams.team_id", "dim_teams", "dim_teams.team_id"),
-         ("unique.dim_players.player_id", "dim_players", "dim_players.player_id"),
-         ("unique.fct_player_games.game_player_key", "fct_player_games",
-          "fct_player_games.game_player_key")],
-        "name string, table_name string, check_name string")
-    uniques = (unique_names.join(uniques, "check_name", "left")
-               .select(F.col("name").alias("check_name"), "table_name",
-                       F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")))
-    rel = relationship_violations(fact, tables.dim_players, tables.dim_teams)
-    parts = [
-        not_null, ranges, uniques,
-        counted("relationships.fct_player_games.player_id", "fct_player_games",
-                rel.where(F.col("column_name") == "player_id")),
-        counted("relationships.fct_player_games.team_id", "fct_player_games",
-                rel.where(F.col("column_name") == "team_id")),
-        counted("accepted_values.fct_player_games.home_away", "fct_player_games",
-                home_away_violations(fact)),
-        counted("one_home_one_away", "fct_player_games", both_sides_violations(fact)),
-        counted("player_minutes_vs_game", "fct_player_games",
-                player_minutes_violations(fact, tables.games_union)),
-        counted("player_points_vs_team", "fct_player_games",
-                points_reconcile_violations(fact, tables.games_union)),
-        counted("rpt_player_season_stats_grain", "rpt_player_season_stats",
-                report_grain_violations(tables.rpt_player_season_stats)),
-        counted("unique_player_game", "fct_player_games", unique_player_game_violations(fact)),
-        counted("unique_player_season", "fct_player_season",
-                unique_player_season_violations(tables.fct_player_season)),
+    fact, measured = tables.fct_player_games, measured or {}
+    spark = fact.sparkSession
+    rows = F.count(F.lit(1))
+    parts = [spark.createDataFrame([(name, name.split(".")[1], n) for name, n in measured.items()],
+                                   "check_name string, table_name string, failures bigint")]
+    for table, _ in NOT_NULL_TARGETS:
+        missing = {name: c for name, c in row_checks(table).items() if name not in measured}
+        if missing:
+            parts.append(_check_rows(_target(tables, table), table, missing))
+
+    # At most a few rows a game, read by five checks.
+    checkpoint_root(spark)
+    sides = fact.groupBy("game_id", "team_id", "home_away").agg(rows.alias("rows"), F.sum("pts").alias("pts")).checkpoint()
+    pairs = unique_player_game_violations(fact)
+    known = F.col("game_id").isNotNull() & F.col("player_id").isNotNull()
+    player_rows = fact.groupBy("player_id").agg(rows.alias("rows"))
+    lost = F.sum("rows")
+    parts += [
+        _check_rows(home_away_violations(sides), "fct_player_games", {"accepted_values.fct_player_games.home_away": rows}),
+        _check_rows(both_sides_violations(sides), "fct_player_games", {"one_home_one_away": rows}),
+        _check_rows(points_reconcile_violations(sides, tables.games_union), "fct_player_games", {"player_points_vs_team": rows}),
+        _check_rows(ops.orphans(sides, "team_id", tables.dim_teams, "team_id"), "fct_player_games",
+                    {"relationships.fct_player_games.team_id": lost}),
+        _check_rows(ops.orphans(player_rows, "player_id", tables.dim_players, "player_id"), "fct_player_games",
+                    {"relationships.fct_player_games.player_id": lost}),
+        _check_rows(pairs, "fct_player_games", {"unique_player_game": rows,
+                                                "unique.fct_player_games.game_player_key": F.count_if(known)}),
+        _check_rows(player_minutes_violations(fact, tables.games_union), "fct_player_games", {"player_minutes_vs_game": rows}),
+        _check_rows(ops.repeated_values(tables.dim_teams, F.col("team_id"), ""), "dim_teams", {"unique.dim_teams.team_id": rows}),
+        _check_rows(ops.repeated_values(tables.dim_players, F.col("player_id"), ""), "dim_players",
+                    {"unique.dim_players.player_id": rows}),
+        _check_rows(report_grain_violations(tables.rpt_player_season_stats), "rpt_player_season_stats",
+                    {"rpt_player_season_stats_grain": rows}),
+        _check_rows(unique_player_season_violations(tables.fct_player_season), "fct_player_season",
+                    {"unique_player_season": rows}),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("failures", F.col("failures").cast("bigint")) \
-              .withColumn("passed", F.col("failures") == 0)
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
 # ---------------------------------------------------------------------------

@@ -39,15 +39,21 @@ def run_game_ingest(spark: SparkSession, landing_root: str, output_root: str | N
     Regular-season games only, all seasons. The box-score lookup takes its game
     ids from the written games dataset. Returns the written games rows.
     """
+    return ingest_games(spark, landing_root, output_root, database)[0]
+
+
+def ingest_games(spark: SparkSession, landing_root: str, output_root: str | None = None,
+                 database: str = RAW_DATABASE) -> tuple[DataFrame, dict[str, int]]:
+    """``run_game_ingest``, with the row checks of box lines taken as they are written."""
     location, run = ensure_database(spark, database), run_token()
     out = output_root or location
     data = LandedData(spark, landing_root)
     games = publish_dataset(validated_games(spark, data), out, run, database, "games")
-    publish_dataset(ingest.build_players_fact(data.read("box_scores"), games.select("GAME_ID")),
-                    out, run, database, "players_fact")
+    lines, seen = checks.watched(ingest.build_players_fact(data.read("box_scores"), games.select("GAME_ID")), "players_fact")
+    publish_dataset(lines, out, run, database, "players_fact")
     publish_dataset(data.read("teams"), out, run, database, "teams")
     publish_dataset(data.read("players"), out, run, database, "players")
-    return games.select(*GAMES_COLUMNS)
+    return games.select(*GAMES_COLUMNS), seen.get
 
 
 def run_box_score_ingest(spark: SparkSession, landing_root: str, output_root: str | None = None,
@@ -104,7 +110,7 @@ def sampled_box_lines(spark: SparkSession, landing_root: str, fraction: float =
 
 def warehouse_tables(spark: SparkSession, landing_root: str) -> "PublishedTables":
     """Build the warehouse in dependency order, each model reading stored tables."""
-    run_game_ingest(spark, landing_root)
+    _, measured = ingest_games(spark, landing_root)
     run_seed_load(spark, landing_root)
     wh = Warehouse(spark)
     raw = f"{RAW_DATABASE}."
@@ -115,24 +121,29 @@ def warehouse_tables(spark: SparkSession, landing_root: str) -> "PublishedTables
     wh.publish(models.dim_teams(spark.read.table(raw + "teams")), "dim_teams")
     wh.publish(models.int_player_game_stats(players_fact, wh.table("games_union")),
                "int_player_game_stats")
-    wh.publish(models.fct_player_games(wh.table("int_player_game_stats")), "fct_player_games")
+    fact, seen = checks.watched(models.fct_player_games(wh.table("int_player_game_stats")), "fct_player_games")
+    wh.publish(fact, "fct_player_games")
     wh.publish(models.fct_player_season(wh.table("fct_player_games")), "fct_player_season")
     wh.publish(models.rpt_player_season_stats(wh.table("fct_player_games"),
                                               wh.table("dim_players"), wh.table("dim_teams"),
                                               wh.table("seasons")), "rpt_player_season_stats")
     wh.publish(models.rpt_team_season_stats(wh.table("games_union"), wh.table("seasons")),
                "rpt_team_season_stats")
-    return PublishedTables(spark, wh)
+    return PublishedTables(spark, wh, measured | seen.get)
 
 
 class PublishedTables:
-    """Stored raw and warehouse tables, in the shape the check suite reads."""
+    """Stored raw and warehouse tables, in the shape the check suite reads.
+
+    ``measured`` has the row checks taken while the tables were written.
+    """
 
     RAW = ("games", "players_fact", "teams", "players")
 
-    def __init__(self, spark: SparkSession, wh: Warehouse):
+    def __init__(self, spark: SparkSession, wh: Warehouse, measured: dict[str, int]):
         self.spark = spark
         self.wh = wh
+        self.measured = measured
 
     def read(self, name: str) -> DataFrame:
         if name in self.RAW:
@@ -140,14 +151,15 @@ class PublishedTables:
         return self.wh.table(name)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("spark", "wh"):
+        if name.startswith("_") or name in ("spark", "wh", "measured"):
             raise AttributeError(name)
         return self.read(name)
 
 
 def check_suite(spark: SparkSession, landing_root: str) -> DataFrame:
     """Build and publish the warehouse, then run all 32 checks over the stored tables."""
-    return checks.run_check_suite(warehouse_tables(spark, landing_root))
+    tables = warehouse_tables(spark, landing_root)
+    return checks.run_check_suite(tables, tables.measured)
 
 
 def warehouse_build(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -157,7 +169,7 @@ def warehouse_build(spark: SparkSession, landing_root: str) -> DataFrame:
     run after the tables are published, so they report and do not block.
     """
     tables = warehouse_tables(spark, landing_root)
-    return tables.wh.publish(checks.run_check_suite(tables), "check_report")
+    return tables.wh.publish(checks.run_check_suite(tables, tables.measured), "check_report")
 
 
 # ---------------------------------------------------------------------------

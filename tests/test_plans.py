@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from courtside.plans import checks, reports
+from courtside.plans import checks, jobs, reports
 from courtside.plans.warehouse import LandedData
 from tests.conftest import tables_dir
 
@@ -60,6 +61,15 @@ def test_checks_stay_in_the_jvm(data):
     assert not any(node in text for node in PYTHON_NODES + PAIR_NODES)
 
 
+def test_checks_of_stored_tables_read_the_fact_four_times(spark):
+    tables = jobs.warehouse_tables(spark, tables_dir("sf0.001"))
+    text = plan_text(checks.run_check_suite(tables, tables.measured))
+    scans = re.findall(r"^\(\d+\) Scan parquet \S*fct_player_games", text, flags=re.M)
+    # One more scan has already run: its few rows a game are stored for five checks.
+    assert len(scans) <= 3
+    assert "players_fact" not in text
+
+
 def test_leaders_limit_each_partition_before_the_season_shuffle(data):
     text = plan_text(reports.season_scoring_leaders(data.fct_player_games))
     assert "WindowGroupLimit" in text
