@@ -6,7 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from courtside.functions.names import fold_name
 from courtside.plans import ingest
 from courtside.plans.models import MODEL_CTES_SQL
 from courtside.plans.warehouse import LandedData
@@ -67,6 +69,22 @@ def unknown_players(players_fact: DataFrame, players: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("PLAYER_NAME")).alias("names"))
 
 
+def player_matches(unknown: DataFrame, players: DataFrame) -> DataFrame:
+    """Master-list players whose name equals one of an unknown id's names, accents and case aside.
+
+    ``unknown`` has the rows of ``unknown_players``. Returns (player_id,
+    candidate_id, candidates); an id without a candidate has one row. Each side
+    is reduced to its different names before they are folded and joined.
+    """
+    ids = unknown.select(F.col("PLAYER_ID").alias("player_id"), F.explode_outer("names").alias("name"))
+    listed = players.where(F.col("id").isNotNull()).select(F.col("id").alias("candidate_id"), F.col("full_name").alias("name"))
+    sides = [df.distinct().withColumn("name", fold_name("name")) for df in (ids, listed)]
+    pairs = sides[0].join(sides[1], "name", "left").select("player_id", "candidate_id").distinct()
+    count = F.count("candidate_id").over(Window.partitionBy("player_id"))
+    return (pairs.withColumn("candidates", count)
+            .where(F.col("candidate_id").isNotNull() | (F.col("candidates") == 0)).distinct())
+
+
 def approx_distinct_players(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct players per season and team."""
     return fact.groupBy("season_id", "team_id").agg(
@@ -161,6 +179,13 @@ def unknown_players_report(spark: SparkSession, root: str) -> DataFrame:
     return unknown_players(data.players_fact, data.read("players"))
 
 
+def unknown_player_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Master-list players proposed for the unknown ids of published lines."""
+    data = LandedData(spark, root)
+    players = data.read("players")
+    return player_matches(unknown_players(data.players_fact, players), players)
+
+
 def distinct_players_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct players per season and team."""
     return approx_distinct_players(LandedData(spark, root).fct_player_games)
@@ -223,6 +248,17 @@ SELECT PLAYER_ID, count(*) AS lines, count(DISTINCT GAME_ID) AS games,
 FROM players_fact WHERE PLAYER_ID NOT IN (SELECT id FROM players WHERE id IS NOT NULL)
 GROUP BY PLAYER_ID"""
 
+_FOLDED_SQL = "trim(regexp_replace(strip_accents(replace(lower({}), 'ł', 'l')), '\\s+', ' ', 'g'))"
+UNKNOWN_PLAYER_MATCHES_SQL = f"""{MODEL_CTES_SQL},
+unknown AS (
+  SELECT DISTINCT PLAYER_ID AS player_id, {_FOLDED_SQL.format("PLAYER_NAME")} AS name
+  FROM players_fact WHERE PLAYER_ID NOT IN (SELECT id FROM players WHERE id IS NOT NULL)),
+pairs AS (
+  SELECT DISTINCT player_id, p.id AS candidate_id
+  FROM unknown JOIN players p ON {_FOLDED_SQL.format("p.full_name")} = unknown.name)
+SELECT DISTINCT u.player_id, candidate_id, count(DISTINCT candidate_id) OVER (PARTITION BY u.player_id) AS candidates
+FROM (SELECT DISTINCT player_id FROM unknown) u LEFT JOIN pairs USING (player_id)"""
+
 _ALL_BOX_COLUMNS_SQL = ", ".join(f'"{c}"' for c in ddl_columns(BOX_SCORES_DDL))
 
 BOX_LINES_QUARANTINE_SQL = f"""

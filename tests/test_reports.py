@@ -33,6 +33,7 @@ CASES = [
     (audits.dnp_report, audits.DNP_REASONS_SQL),
     (audits.version_changes_report, audits.GAME_VERSION_CHANGES_SQL),
     (audits.unknown_players_report, audits.UNKNOWN_PLAYERS_REPORT_SQL),
+    (audits.unknown_player_matches, audits.UNKNOWN_PLAYER_MATCHES_SQL),
     (audits.quarantine_box_lines, audits.BOX_LINES_QUARANTINE_SQL),
 ]
 
