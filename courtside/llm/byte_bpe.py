@@ -23,9 +23,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import chunks
+from courtside.llm import chunks, memory
 from courtside.llm.chunks import ChunkEncoder
 from courtside.llm.common import read_table
+from courtside.llm.memory import released
 from courtside.session import ship_by_value
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -127,19 +128,20 @@ class Codec:
     """Column functions that encode texts to ids and decode ids to bytes."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]) -> None:
-        ship_by_value(sys.modules[__name__])
-        ship_by_value(chunks)
+        ship_by_value(sys.modules[__name__], chunks, memory)
         self.encode, self.decode = _functions(spark.sparkContext.broadcast(ranks))
 
 
 def _functions(ranks: Broadcast):
     @F.arrow_udf("binary")
+    @released
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(BytePairs(ranks.value).encode_part)
         for texts in batches:
             yield pa.array(encoder.encode(texts.to_pylist()), pa.binary())
 
     @F.arrow_udf("binary")
+    @released
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in ranks.value.items()}
         for ids in batches:

@@ -10,6 +10,11 @@ from courtside.llm import bloom
 from courtside.session import scratch_path
 
 
+#: Session setting of the rows that go to a Python worker at once, and their number here. Texts
+#: are long, and both the JVM and the worker hold a whole batch.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` of the landing folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -23,7 +28,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    usual = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, usual)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -23,8 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import bloom
+from courtside.llm import bloom, memory
+from courtside.llm.bloom import probe
 from courtside.llm.common import read_table, stored
+from courtside.llm.memory import released
 from courtside.session import ship_by_value
 
 ORDER = 5
@@ -41,7 +43,7 @@ PRIOR_CHARS = 40.0
 #: of its distance from the median.
 UPPER, SLACK = 0.99, 1.5
 #: Texts of one batch are scored in blocks of about this many characters.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 
 
 def characters(text: str) -> np.ndarray:
@@ -119,6 +121,7 @@ def count_grams(trusted: DataFrame) -> DataFrame:
 
     ``low`` and ``high`` are the least and greatest key of the documents that hold it.
     """
+    @released
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, done = batch["key"].to_numpy(zero_copy_only=False), 0
@@ -212,7 +215,7 @@ class QualityModel:
     """Scores texts by their bits of surprise, after training on ``trusted`` (key, text)."""
 
     def __init__(self, trusted: DataFrame) -> None:
-        ship_by_value(sys.modules[__name__], bloom)
+        ship_by_value(sys.modules[__name__], bloom, memory)
         weights, self.alone = kneser_ney(count_grams(trusted))
         holder = F.when(F.col("low") == F.col("high"), F.col("low")).alias("holder")
         model = stored(weights.select(F.arrow_udf(gram_keys, "long")("gram").alias("gram"),
@@ -229,6 +232,7 @@ class QualityModel:
         shared, alone = self.shared, self.alone
 
         @F.arrow_udf("struct<bits: double, n: long, others: array<struct<gram: long, times: long>>>")
+        @released
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             grams, weights, rare = shared.value
             known = pa.array(grams)
@@ -265,7 +269,7 @@ def score_block(texts: list[str], known: pa.Array, weights: np.ndarray, rare: np
         at = pc.index_in(pa.array(keys), value_set=known).fill_null(len(known)).to_numpy()
         gained += weights[at]
         open_at = np.flatnonzero(at == len(known))
-        open_at = open_at[bloom.probe(rare, keys[open_at])]
+        open_at = open_at[probe(rare, keys[open_at])]
         found_at.append(open_at)
         found.append(keys[open_at])
     text = np.searchsorted(starts, np.concatenate(found_at), side="right") - 1
