@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import bloom
+from courtside.llm.bloom import probe
 from courtside.llm.common import read_table, stored
 from courtside.session import ship_by_value
 
@@ -163,7 +164,7 @@ def _lists(found: list[np.ndarray]) -> pa.Array:
 
 def _probed(hashes: np.ndarray, among: Broadcast | None) -> np.ndarray:
     """``hashes``, without most of those that are not in the Bloom filter ``among``."""
-    return hashes if among is None else hashes[bloom.probe(among.value, hashes)]
+    return hashes if among is None else hashes[probe(among.value, hashes)]
 
 
 def _anchor_hashes(short: int, size: int, among: Broadcast | None = None):
