@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from itertools import accumulate, combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm import memory
 from courtside.llm.common import keep_rows, read_table, row_key, stored
 from courtside.llm.components import component_roots
+from courtside.llm.memory import released
 from courtside.session import ship_by_value
 
 BITS = 64
@@ -31,6 +34,8 @@ FIT_ROWS = 4096
 #: Fingerprints compared in one group. Larger groups are split by further bits.
 #: A group that agrees on all but 16 bits cannot be larger, so splitting ends.
 GROUP_ROWS = 1 << 16
+#: Time to compare two fingerprints of a group, as a share of the time to look one up at a mask.
+PAIR_COST = 1e-3
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -52,12 +57,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def with_fingerprints(docs: DataFrame, text: str, shingle: int) -> DataFrame:
-    ship_by_value(sys.modules[__name__])
+    ship_by_value(sys.modules[__name__], memory)
 
     @F.arrow_udf("long")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        found = np.array([fingerprint(t, shingle) for t in texts.to_pylist()], dtype=np.uint64)
-        return pa.array(found.view(np.int64))
+    @released
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = np.array([fingerprint(t, shingle) for t in texts.to_pylist()], dtype=np.uint64)
+            yield pa.array(found.view(np.int64))
 
     return docs.withColumn("fingerprint", fingerprints(F.col(text)))
 
@@ -109,12 +116,12 @@ def agreement_masks(sample: np.ndarray, rows: int, max_bits: int) -> list[int]:
         groups, costs = correlated_parts(bits, parts), []
         for group in groups:
             differ = (bits[:half, group] != bits[half:2 * half, group]).sum(axis=1)
-            cost, masks, chance = [0.0], 1.0, 0.0
+            size, cost = len(group), [0.0]
             for t in range(max_bits + 1):
-                chance += masks / 2.0 ** len(group)
-                meet = max(chance, np.mean(differ <= t))
-                cost.append(rows * masks + 0.5 * rows * rows * meet)
-                masks *= (len(group) - t) / (t + 1)
+                # A pair that differs in fewer bits than t meets at several masks.
+                met = np.mean([comb(size - d, t - d) if d <= t else 0 for d in differ])
+                meet = max(comb(size, t) / 2.0 ** (size - t), met)
+                cost.append(rows * comb(size, t) + PAIR_COST * 0.5 * rows * rows * meet)
             costs.append(cost)
         plans.append((*allocate(costs, max_bits - parts + 1), groups))
     _, thresholds, groups = min(plans, key=lambda p: p[0])
