@@ -173,6 +173,34 @@ def test_url_rules_and_templates(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def judged(spark, urls):
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    return {urls[r.page_id]: r for r in url_filter.judge_urls(pages).collect()}
+
+
+def test_undecided_pages_follow_branches_that_continue_alike(spark):
+    urls = [f"http://shop.com/{top}/{kind}/{i}" for top, kind in (("de", "casino"), ("fr", "news"), ("es", "casino"), ("en", "news"))
+            for i in range(40)]
+    rows = judged(spark, urls)
+    assert rows["http://shop.com/es/casino/7"].rule is None and rows["http://shop.com/en/news/7"].rule is None
+    assert rows["http://shop.com/es/casino/7"].verdict == "block"
+    assert rows["http://shop.com/en/news/7"].verdict == "allow"
+    assert rows["http://shop.com/es/casino/7"].template == rows["http://shop.com/de/casino/7"].template
+
+
+def test_unlabelled_branch_joins_no_unlike_ones(spark):
+    rows = judged(spark, [f"http://shop.com/{top}/item/{i}" for top in ("de", "fr", "es") for i in range(40)])
+    templates = {top: rows[f"http://shop.com/{top}/item/7"].template for top in ("de", "fr", "es")}
+    assert len(set(templates.values())) == 3
+    assert rows["http://shop.com/de/item/7"].purity < 0.3 < 0.7 < rows["http://shop.com/fr/item/7"].purity
+
+
+def test_names_and_posts_share_one_template(spark):
+    letters = [a + b for a in "abcdefghijklmnopqrst" for b in "klmnopqrst"]
+    rows = judged(spark, [f"http://site.net/u/{a}/{a[::-1]}x" for a in letters])
+    assert {r.template for r in rows.values()} == {"/u/*/*"}
+
+
 @pytest.mark.parametrize("make", [odd_docs, empty_docs])
 def test_pipeline_stages_take_odd_and_empty_tables(spark, tmp_path, make):
     root = str(tmp_path)
