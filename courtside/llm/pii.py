@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from courtside.llm.common import read_table, stored
 
@@ -34,9 +35,8 @@ OTHER = {
     "phone": r"(?<![0-9+().-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9.-])",
 }
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Characters before an identifier that are looked at, and the words of them that make a pattern.
-CONTEXT_CHARS = 60
-CONTEXT = r"([^\s]+\s+[^\s]+)\s*$"
+#: The last two words of a text that is read backwards. Possessive parts keep long words linear.
+CONTEXT = r"^\s*+([^\s]++\s++[^\s]++)"
 #: Known identifiers that a pattern needs, and the score from which patterns and identifiers are trusted.
 LEAST_KNOWN, TRUSTED = 3, 0.8
 #: Scores that rise by less have settled.
@@ -65,46 +65,47 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Array of (start, end, value) of all matches, in code points, end exclusive.
+def matches(text: Column, kind: str, pattern: str, usual: bool) -> Column:
+    """Array of all matches: kind, seed, number, gap (characters since the match before), size, value, valid, context.
 
-    The parts between the matches give their places.
+    Every part of the text is read once, however many matches there are. Only
+    usual forms are checked and serve as seeds.
     """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    span = "struct<start: long, end: long, value: string>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("found"))
+    none = F.array().cast("array<struct<gap: string, value: string>>")
+    found = F.filter(F.when(text.rlike(pattern), pairs).otherwise(none), lambda p: p["value"].isNotNull())
+    return F.transform(found, lambda p, i: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), F.lit(usual).alias("seed"), i.alias("number"),
+        F.length(p["gap"]).cast("long").alias("gap"), F.length(p["value"]).cast("long").alias("size"),
+        p["value"].alias("value"), (is_valid(kind, p["value"]) if usual else F.lit(True)).alias("valid"),
+        context(p["gap"]).alias("context")))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        one = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
-    return F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, add, lambda s: s["found"])
+def placed(matches: DataFrame) -> DataFrame:
+    """Valid mentions (row, kind, start, end, value, context, seed) of ``matches``; places in code points, end exclusive."""
+    before = Window.partitionBy("row", "kind", "seed").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
+    return (matches.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(before)).where("valid")
+            .select("row", "kind", (F.col("end") - F.col("size")).alias("start"), "end", "value", "context", "seed"))
 
 
-def matches_of(text: Column, k: int, pattern: str, checked: bool) -> Column:
-    """Array of (kind, start, end, value, context) of the kind at place ``k`` of KINDS."""
-    none = F.array().cast("array<struct<start: long, end: long, value: string>>")
-    hits = F.when(text.rlike(pattern), matches(text, pattern)).otherwise(none)
-    if checked:
-        hits = F.filter(hits, lambda h: is_valid(KINDS[k], h["value"]))
-    return F.transform(hits, lambda h: F.struct(
-        F.lit(k).alias("kind"), h["start"].alias("start"), h["end"].alias("end"), h["value"].alias("value"),
-        context(text, h["start"]).alias("context")))
+def context(gap: Column) -> Column:
+    """The last two words of the text since the match before, however long, lower-cased; empty if there are fewer."""
+    words = F.reverse(F.regexp_extract(F.reverse(gap), CONTEXT, 1))
+    return F.lower(F.regexp_replace(words, r"\s+", " "))
 
 
-def all_matches(text: Column, patterns: dict[str, str], checked: bool) -> Column:
-    """The matches of all kinds in one array; ``checked`` drops those that fail their kind's check."""
-    return F.concat(*[matches_of(text, k, patterns[kind], checked) for k, kind in enumerate(KINDS)])
+def free_mentions(mentions: DataFrame) -> DataFrame:
+    """``mentions`` (row, start, end, seed, ...) without those that overlap a seed of the same row.
 
-
-def context(text: Column, start: Column) -> Column:
-    """The two words before a place, lower-cased; empty if there are fewer."""
-    first = F.greatest(start - CONTEXT_CHARS, F.lit(0).cast("long"))
-    before = F.substring(text, (first + 1).cast("int"), (start - first).cast("int"))
-    return F.lower(F.regexp_replace(F.regexp_extract(before, CONTEXT, 1), r"\s+", " "))
+    Running figures over the mentions in order tell how far the seeds before a
+    mention reach, and where the next seed begins.
+    """
+    reach = F.max(F.when(F.col("seed"), F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    following = F.min(F.when(F.col("seed"), F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    return (mentions.withColumn("reach", reach).withColumn("following", following)
+            .where("seed OR (coalesce(reach <= start, true) AND coalesce(following >= end, true))")
+            .drop("reach", "following"))
 
 
 def trusted_mentions(mentions: DataFrame) -> DataFrame:
@@ -146,19 +147,21 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     Both hold (kind, start, end, value, context). ``base`` has the usual forms:
     leftmost matches of each kind that pass its check. ``added`` has all mentions
     of what trusted contexts introduce, if no base span overlaps. Null texts count as empty.
+    Repeated rows are searched, and returned, as often as they occur.
     """
     text = F.coalesce("text", F.lit(""))
-    base, other = all_matches(text, USUAL, checked=True), all_matches(text, OTHER, checked=False)
-    rows = stored(docs.select("doc_id", base.alias("base"), other.alias("other"))
+    found = F.concat(*[matches(text, kind, forms[kind], forms is USUAL) for forms in (USUAL, OTHER) for kind in KINDS])
+    rows = stored(docs.select("doc_id", found.alias("found"))
                   .withColumn("row", F.monotonically_increasing_id()), "identifiers")
-    free = F.filter("other", lambda o: ~F.exists(
-        "base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    seeds = rows.select("row", F.explode("base").alias("m"), F.lit(True).alias("seed"))
-    others = rows.select("row", F.explode(free).alias("m"), F.lit(False).alias("seed"))
-    added = (trusted_mentions(seeds.union(others).select("row", "m.*", "seed")).groupBy("row")
-             .agg(F.collect_list(F.struct("kind", "start", "end", "value", "context")).alias("added")))
-    return rows.join(added, "row", "left").select(
-        "doc_id", "base", F.coalesce("added", F.array().cast(rows.schema["base"].dataType)).alias("added"))
+    # All windows below keep a text's mentions together, so they share this one shuffle.
+    mentions = rows.select("row", F.inline("found")).repartition("row")
+    mentions = stored(free_mentions(placed(mentions)), "mentions")
+    span = F.struct("kind", "start", "end", "value", "context")
+    base = mentions.where("seed").groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("base"))
+    added = trusted_mentions(mentions).groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("added"))
+    none = F.array().cast(base.schema["base"].dataType)
+    return (rows.select("doc_id", "row").join(base, "row", "left").join(added, "row", "left")
+            .select("doc_id", F.coalesce("base", none).alias("base"), F.coalesce("added", none).alias("added")))
 
 
 def listed(spans: Column) -> Column:

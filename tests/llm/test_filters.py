@@ -141,6 +141,36 @@ def test_trusted_context_introduces_unseen_numbers(spark):
     assert added == {9: ["555-010-1234"]}
 
 
+def test_a_long_word_before_an_identifier_hides_no_context(spark):
+    word = "at" + "x" * 5000
+    texts = [f"call {word} +1 555 010 {1000 + i}" for i in range(9)] + [f"call {word} 555-010-1234 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    added = {r.doc_id: [s.value for s in r.added] for r in pii.find_identifiers(docs).collect() if r.added}
+    assert added == {9: ["555-010-1234"]}
+
+
+def test_texts_with_very_many_identifiers(spark):
+    n = 60_000
+    text = "".join(f"from 10.0.{i // 250 % 250}.{i % 250} é " for i in range(n))
+    row, = pii.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert len(row.base) == n and not row.added
+    assert all(text[s.start:s.end] == s.value for s in row.base)
+
+
+def test_mentions_beside_seeds_are_free_and_overlapping_ones_are_not(spark):
+    rows = [(1, 0, 5, True), (1, 5, 8, False), (1, 4, 6, False), (1, 8, 12, False), (1, 10, 11, True), (1, 11, 13, False), (2, 0, 9, False)]
+    mentions = spark.createDataFrame(rows, "row long, start long, end long, seed boolean")
+    free = {(r.row, r.start) for r in pii.free_mentions(mentions).collect() if not r.seed}
+    assert free == {(1, 5), (1, 11), (2, 0)}
+
+
+@pytest.mark.parametrize("make", [odd_docs, empty_docs])
+def test_personal_data_of_odd_and_empty_tables(spark, make):
+    docs = make(spark)
+    found = pii.find_identifiers(docs)
+    assert sorted(map(str, found.select("doc_id").collect())) == sorted(map(str, docs.select("doc_id").collect()))
+
+
 def test_many_disguised_identifiers_after_a_usual_context(spark):
     texts = [f"write to a{i}@example.org" for i in range(20)] + [f"write to b{i} [at] example [dot] org" for i in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
