@@ -54,6 +54,12 @@ class GameStore:
         folders = [f"{self.root}/{kind}/{run}/{PART}={part}" for part, (_, run) in sorted(commits.items())]
         return self.spark.read.parquet(*folders)
 
+    def _commit(self, commits: dict[str, tuple[int, str]], run: str, parts: list[str]) -> None:
+        """Name ``run`` as the folder of ``parts``, which makes what it wrote visible."""
+        number = 1 + max((n for n, _ in commits.values()), default=0)
+        (self.spark.createDataFrame([(number, run, p) for p in parts], "number long, run string, part string")
+         .coalesce(1).write.mode("append").parquet(self.commits_path))
+
     def merge(self, landed_rows: DataFrame) -> list[int]:
         """Fold landed game rows into the store; returns the seasons whose games may have changed."""
         part = F.substring("GAME_ID", 1, PART_LENGTH)
@@ -75,9 +81,7 @@ class GameStore:
          .withColumn("conflict", F.col("tied") | (F.col("_rows") > 1)).drop("tied", "_rows")
          .withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(games))
         seasons = rows.select(decode_season_id(F.col("SEASON_ID"))).distinct().collect()
-        number = 1 + max((n for n, _ in commits.values()), default=0)
-        (self.spark.createDataFrame([(number, run, p) for p in touched], "number long, run string, part string")
-         .coalesce(1).write.mode("append").parquet(self.commits_path))
+        self._commit(commits, run, touched)
         return sorted(r[0] for r in seasons if r[0] is not None)
 
     # -- batches with a ledger ------------------------------------------------
