@@ -80,6 +80,29 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert len([i for i in range(200) if i in ids]) >= 198
 
 
+def test_quality_limit_parts_good_from_bad_labels(spark):
+    # Made-up rates: good texts up to 2.4 and bad ones from 2.6 on, some of each on the wrong side.
+    good, bad = [2 + i / 100 for i in range(41)] + [5.0], [2.6 + i / 10 for i in range(30)] + [2.1]
+    rows = [("en", r, True) for r in good] + [("en", r, False) for r in bad]
+    rows += [(None, r, t) for _, r, t in rows] + [("de", 2.0, True), ("fr", 9.0, False)]
+    parts = quality.parting_limits(spark.createDataFrame(rows, "lang string, rate double, trusted boolean"))
+    assert {r.part_lang: round(r.part, 1) for r in parts.collect()} == {"en": 2.5, None: 2.5}
+
+
+def test_quality_rejects_what_is_labelled_as_bad(spark):
+    # Made up for the test: prose with every second word scrambled is only a little more surprising than prose.
+    def broken(i):
+        rng = random.Random(i)
+        return " ".join("".join(rng.sample(w, len(w))) if k % 2 else w for k, w in enumerate(prose(i, 60).split()))
+
+    rows = [(i, prose(i, 20 + i % 40), "en", None, None, None, None) for i in range(200)]
+    rows += [(i, broken(i), "en", None, None, None, None) for i in range(200, 260)]
+    labels = spark.createDataFrame([(i, 1) for i in range(150)] + [(i, 0) for i in range(200, 230)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.drop_poor(spark.createDataFrame(rows, DOCS_DDL), labels).collect()}
+    assert len(kept & set(range(200))) >= 196
+    assert len(kept & set(range(200, 260))) <= 3
+
+
 def test_quality_model_is_a_distribution(spark):
     texts = spark.createDataFrame([(1, "abc cab"), (2, ""), (3, "bca")], "key long, text string")
     rows, alone = quality.kneser_ney(quality.count_grams(texts))
