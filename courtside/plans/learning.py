@@ -11,8 +11,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.pipeline import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.plans.reports import decided_sides
@@ -56,6 +56,29 @@ def home_win_examples(games: DataFrame) -> DataFrame:
     return home.join(away, "game_id")
 
 
+def fit_home_wins(examples: DataFrame, features: list[str]) -> PipelineModel:
+    """A logistic model of ``home_won`` on the standardized features."""
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features"),
+        LogisticRegression(labelCol="home_won", featuresCol="features", maxIter=50,
+                           regParam=0.01)]).fit(examples)
+
+
+def home_win_probability(model: PipelineModel, features: list[str]) -> Column:
+    """The fitted probability that the home side wins, as arithmetic on the feature columns.
+
+    The model is linear in the features, so its predictions need no vectors and
+    no function objects that Spark would have to ship to its tasks.
+    """
+    scaler, logistic = model.stages[1], model.stages[2]
+    score = F.lit(float(logistic.intercept))
+    for name, weight, deviation in zip(features, logistic.coefficients, scaler.std):
+        if deviation > 0:
+            score = score + F.col(name) * F.lit(float(weight / deviation))
+    return 1 / (1 + F.exp(-score))
+
+
 def home_win_model(games: DataFrame, holdout_seasons: int = 1) -> DataFrame:
     """Fit a logistic model on earlier seasons; predict the latest ``holdout_seasons``.
 
@@ -69,16 +92,11 @@ def home_win_model(games: DataFrame, holdout_seasons: int = 1) -> DataFrame:
     examples = home_win_examples(games).checkpoint(eager=True)
     cut = examples.select(F.max("season_id")).first()[0] - holdout_seasons
     features = [p + c for p in ("home_", "away_") for c in PRIOR_FEATURES]
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(labelCol="home_won", featuresCol="features", maxIter=50,
-                           regParam=0.01)])
-    model = pipeline.fit(examples.where(F.col("season_id") <= cut))
-    scored = model.transform(examples.where(F.col("season_id") > cut))
-    return scored.select("game_id", "season_id", "game_date", "home_team_id", "away_team_id",
-                         vector_to_array("probability")[1].alias("p_home_win"),
-                         F.col("home_won").cast("int").alias("home_won"))
+    model = fit_home_wins(examples.where(F.col("season_id") <= cut), features)
+    held_out = examples.where(F.col("season_id") > cut)
+    return held_out.select("game_id", "season_id", "game_date", "home_team_id", "away_team_id",
+                           home_win_probability(model, features).alias("p_home_win"),
+                           F.col("home_won").cast("int").alias("home_won"))
 
 
 def player_season_rates(fact: DataFrame) -> DataFrame:

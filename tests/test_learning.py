@@ -44,6 +44,20 @@ def test_home_win_model_beats_a_constant_on_held_out_games(spark):
     assert model_loss <= constant_loss + 0.02
 
 
+def test_home_win_probability_is_the_fitted_models_own(spark):
+    # Made-up examples; the last feature never varies.
+    rows = [(float(i % 7), float(i * i % 11), 3.0, float(i % 7 + i % 3 > 4)) for i in range(60)]
+    examples = spark.createDataFrame(rows, "a double, b double, c double, home_won double")
+    model = learning.fit_home_wins(examples, ["a", "b", "c"])
+    scored = model.transform(examples).select("probability", learning.home_win_probability(model, ["a", "b", "c"]).alias("p"))
+    assert all(math.isclose(r.probability[1], r.p, abs_tol=1e-12) for r in scored.collect())
+
+
+def test_home_win_predictions_ship_no_functions(spark):
+    preds = learning.home_win_model(LandedData(spark, tables_dir("sf0.01")).games)
+    assert "UDF" not in preds._jdf.queryExecution().toString()
+
+
 def test_archetypes_assign_every_player_season_once(spark):
     fact = LandedData(spark, tables_dir("sf0.01")).fct_player_games
     out = learning.player_archetypes(fact)
