@@ -61,6 +61,24 @@ def normalize_box_lines(box_scores: DataFrame) -> DataFrame:
     return box_scores.select(*[typed.get(c, F.col(c)).alias(c) for c in PLAYERS_FACT_COLUMNS])
 
 
+def distinct_line_values(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the distinct rows of ``lines``, one row for each.
+
+    Rows that differ in other columns only are still different: those columns
+    are compared by a 128-bit hash, so that they need not be shuffled.
+    """
+    rest = [v for c in lines.columns if c not in columns for v in (F.col(c).isNull(), F.col(c))]
+    marks = [F.xxhash64(F.lit(seed), *rest).alias(f"_mark{seed}") for seed in (1, 2)]
+    return lines.select(*columns, *marks).dropDuplicates().select(*columns)
+
+
+def published_line_values(box_scores: DataFrame, game_ids: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` (GAME_ID among them) of the rows that ``build_players_fact`` gives."""
+    lines = distinct_line_values(normalize_box_lines(box_scores), columns)
+    # Spark would move a semi join below the step that drops the other columns.
+    return lines.join(game_ids.select("GAME_ID").distinct(), "GAME_ID").select(*columns)
+
+
 def build_players_fact(box_scores: DataFrame, game_ids: DataFrame) -> DataFrame:
     """Box lines of the given games, one row per distinct line.
 

@@ -16,6 +16,10 @@ from courtside.operators.reshape import unpivot_home_away
 from courtside.plans.ingest import GAMES_CTE_SQL, PLAYERS_FACT_CTE_SQL
 
 
+#: Columns of a box line that the player game fact is made of.
+STATS_COLUMNS = ["GAME_ID", "TEAM_ID", "PLAYER_ID", "PTS", "REB", "AST", "MIN", "PLUS_MINUS"]
+
+
 def games_union(games: DataFrame) -> DataFrame:
     """Two rows per game, one per side, with the decoded season and main figures."""
     return unpivot_home_away(games)

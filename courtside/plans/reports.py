@@ -287,7 +287,7 @@ def team_names_report(spark: SparkSession, root: str) -> DataFrame:
 def box_coverage_report(spark: SparkSession, root: str) -> DataFrame:
     """Box-score coverage of published games per season."""
     data = LandedData(spark, root)
-    return box_score_coverage(data.games, data.players_fact)
+    return box_score_coverage(data.games, data.line_values("GAME_ID"))
 
 
 def missing_box_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,10 @@ class LandedData:
     def players_fact(self) -> DataFrame:
         return ingest.build_players_fact(self.read("box_scores"), self.games.select("GAME_ID"))
 
+    def line_values(self, *columns: str) -> DataFrame:
+        """``columns`` (GAME_ID among them) of ``players_fact``, with less to shuffle."""
+        return ingest.published_line_values(self.read("box_scores"), self.games.select("GAME_ID"), list(columns))
+
     @cached_property
     def distinct_box_lines(self) -> DataFrame:
         return ingest.normalize_box_lines(self.read("box_scores")).dropDuplicates()
@@ -46,7 +50,8 @@ class LandedData:
     def int_player_game_stats(self) -> DataFrame:
         # Joining games_union on the game already keeps only lines of published games, so the distinct lines stand in for players_fact
         # here without a second pass over the games.
-        return models.int_player_game_stats(self.distinct_box_lines, self.games_union)
+        lines = ingest.distinct_line_values(ingest.normalize_box_lines(self.read("box_scores")), models.STATS_COLUMNS)
+        return models.int_player_game_stats(lines, self.games_union)
 
     @cached_property
     def fct_player_games(self) -> DataFrame:

@@ -58,3 +58,19 @@ def test_distinct_box_lines_on_odd_rows(spark, duck):
     root = tables_dir("odd")
     lines = ingest.normalize_box_lines(warehouse.LandedData(spark, root).read("box_scores"))
     assert_matches_sql(lines.dropDuplicates(), duck(root), ingest.BOX_LINES_SQL)
+
+
+def test_distinct_line_values_tell_lines_apart_by_all_columns(spark):
+    # Made-up lines: a copy, and lines that differ in a column that is not asked for, or in where a null stands.
+    rows = [("1", 7, "a", None), ("1", 7, "a", None), ("1", 7, None, "a"), ("1", 7, None, None), ("2", None, "", None)]
+    lines = spark.createDataFrame(rows, "GAME_ID string, PLAYER_ID long, NICKNAME string, COMMENT string")
+    got = ingest.distinct_line_values(lines, ["GAME_ID", "PLAYER_ID"]).collect()
+    assert sorted(map(tuple, got), key=str) == [("1", 7)] * 3 + [("2", None)]
+
+
+def test_player_game_fact_shuffles_no_other_line_columns(spark):
+    data = warehouse.LandedData(spark, tables_dir("sf0.001"))
+    for df in (data.int_player_game_stats, data.line_values("GAME_ID")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        sums = [line for line in plan.splitlines() if "HashAggregate(keys" in line and "_mark1" in line]
+        assert sums and not any("COMMENT" in line or "TEAM_CITY" in line for line in sums)
