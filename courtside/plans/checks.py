@@ -238,7 +238,9 @@ def run_check_suite(tables: CheckInputs, measured: dict[str, int] | None = None)
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the sixteen declared not-null columns."""
-    return not_null_report(LandedData(spark, root))
+    data = LandedData(spark, root)
+    data.players_fact = data.line_values(*dict(NOT_NULL_TARGETS)["players_fact"])
+    return not_null_report(data)
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
