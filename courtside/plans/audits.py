@@ -59,10 +59,14 @@ def game_version_changes(game_log: DataFrame) -> DataFrame:
         (F.col("_last_pts") - F.col("_first_pts")).alias("pts_change"))
 
 
+#: Columns of a box line that name its player.
+NAMED_LINE = ("GAME_ID", "PLAYER_ID", "PLAYER_NAME")
+
+
 def unknown_players(players_fact: DataFrame, players: DataFrame) -> DataFrame:
     """Player ids of published lines missing from the master list, with names and counts."""
-    known = players.select(F.col("id").alias("PLAYER_ID")).where(F.col("PLAYER_ID").isNotNull())
-    orphans = players_fact.join(known.distinct(), "PLAYER_ID", "left_anti")
+    known = players.where(F.col("id").isNotNull()).select(F.col("id").alias("PLAYER_ID"), F.lit(True).alias("_known")).distinct()
+    orphans = players_fact.join(known, "PLAYER_ID", "left").where(F.col("_known").isNull())
     return orphans.groupBy("PLAYER_ID").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("GAME_ID").alias("games"),
@@ -176,14 +180,14 @@ def version_changes_report(spark: SparkSession, root: str) -> DataFrame:
 def unknown_players_report(spark: SparkSession, root: str) -> DataFrame:
     """Players of published lines missing from the master list."""
     data = LandedData(spark, root)
-    return unknown_players(data.players_fact, data.read("players"))
+    return unknown_players(data.line_values(*NAMED_LINE), data.read("players"))
 
 
 def unknown_player_matches(spark: SparkSession, root: str) -> DataFrame:
     """Master-list players proposed for the unknown ids of published lines."""
     data = LandedData(spark, root)
     players = data.read("players")
-    return player_matches(unknown_players(data.players_fact, players), players)
+    return player_matches(unknown_players(data.line_values(*NAMED_LINE), players), players)
 
 
 def distinct_players_estimate(spark: SparkSession, root: str) -> DataFrame:
