@@ -118,33 +118,25 @@ def classify_box_lines(box_scores: DataFrame, game_log: DataFrame,
     and team; the player is not in the master list; the line is an exact copy
     of another (one copy of each group stays clean unless another rule fails).
 
-    Copies are resolved without gathering a group of copies in one task: each
-    line gets a row id, the smallest id per distinct line is found by a
-    map-side-combined aggregation, and lines join back to that keeper id.
+    The games and teams of the log are one row per game. Lines meet it by their
+    game and are counted per distinct line in the same place, so whole lines are
+    shuffled once. The players missing from the master list are few.
     """
-    lines = box_scores.withColumn("_row_id", F.monotonically_increasing_id())
-    value_cols = [c for c in box_scores.columns]
-    keepers = lines.groupBy(*value_cols).agg(F.min("_row_id").alias("_row_id")) \
-                   .select("_row_id").withColumn("_keeper", F.lit(True))
-    game_keys = game_log.select(ingest.normalize_game_id("GAME_ID").alias("_gid")).distinct() \
-                        .withColumn("_has_game", F.lit(True))
-    team_keys = game_log.select(ingest.normalize_game_id("GAME_ID").alias("_tgid"),
-                                F.col("TEAM_ID").alias("_tid")).distinct() \
-                        .withColumn("_has_team", F.lit(True))
-    player_keys = players.select(F.col("id").alias("_pid")).where(F.col("_pid").isNotNull()) \
-                         .distinct().withColumn("_known", F.lit(True))
-    flagged = (lines.withColumn("_gid", ingest.normalize_game_id("GAME_ID"))
-               .join(game_keys, "_gid", "left")
-               .join(team_keys, (F.col("_gid") == F.col("_tgid")) &
-                     (F.col("TEAM_ID") == F.col("_tid")), "left")
-               .join(player_keys, F.col("PLAYER_ID") == F.col("_pid"), "left")
-               .join(keepers, "_row_id", "left"))
-    reason = (F.when(F.col("_has_game").isNull(), F.lit("no_game"))
-               .when(F.col("_has_team").isNull(), F.lit("team_not_in_game"))
-               .when(F.col("_known").isNull(), F.lit("unknown_player"))
-               .when(F.col("_keeper").isNull(), F.lit("repeat")))
-    return flagged.select(*[F.col(c) for c in box_scores.columns],
-                          F.col("_gid").alias("game_id_normalized"), reason.alias("reason"))
+    columns = box_scores.columns
+    games = (game_log.select(ingest.normalize_game_id("GAME_ID").alias("_gid"), "TEAM_ID")
+             .groupBy("_gid").agg(F.collect_set("TEAM_ID").alias("_teams")))
+    known = players.select(F.col("id").alias("PLAYER_ID"))
+    unknown = (box_scores.select("PLAYER_ID").distinct().join(known, "PLAYER_ID", "left_anti")
+               .select(F.col("PLAYER_ID").alias("_pid"), F.lit(True).alias("_unknown")))
+    lines = (box_scores.withColumn("_gid", ingest.normalize_game_id("GAME_ID")).join(games, "_gid", "left")
+             .withColumn("_rule", F.when(F.col("_teams").isNull(), F.lit("no_game"))
+                         .when(~F.coalesce(F.array_contains("_teams", F.col("TEAM_ID")), F.lit(False)), F.lit("team_not_in_game")))
+             .groupBy("_gid", "_rule", *columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+             .join(unknown, F.col("PLAYER_ID").eqNullSafe(F.col("_pid")), "left"))
+    first = F.coalesce("_rule", F.when(F.col("_unknown"), F.lit("unknown_player")))
+    others = F.array_repeat(F.coalesce(first, F.lit("repeat")), F.col("_copies") - 1)
+    return lines.select(*columns, F.col("_gid").alias("game_id_normalized"),
+                        F.explode(F.concat(F.array(first), others)).alias("reason"))
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
@@ -203,13 +195,13 @@ def points_percentiles_estimate(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_box_lines(spark: SparkSession, root: str) -> DataFrame:
     """Validate landed box lines; publish clean and quarantined lines as two tables.
 
-    The classification is checkpointed once, so both tables come from the
-    same evaluation and the join work is not repeated.
+    The classification is stored once, so both tables come from the same
+    evaluation and the join work is not repeated.
     """
     data = LandedData(spark, root)
-    scratch_path(spark, "quarantine")
-    classified = classify_box_lines(data.read("box_scores"), data.read("game_log"),
-                                    data.read("players")).checkpoint(eager=True)
+    path = scratch_path(spark, "quarantine")
+    classify_box_lines(data.read("box_scores"), data.read("game_log"), data.read("players")).write.parquet(path)
+    classified = spark.read.parquet(path)
     wh = Warehouse(spark)
     wh.publish(clean_lines(classified), "box_lines_clean")
     return wh.publish(quarantined_lines(classified), "box_lines_quarantine")
