@@ -27,8 +27,11 @@ def record_column(df: DataFrame, dates_as_epoch_millis: bool = True) -> Column:
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """Write ``df`` as JSON lines to a fresh folder, nulls written out."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    """Write ``df`` as compressed JSON lines to a fresh folder, nulls written out.
+
+    Every record repeats the column names, which compression makes cheap.
+    """
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path, compression="gzip")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
