@@ -119,3 +119,18 @@ def test_quarantine_keeps_one_copy_clean(spark):
                  key=lambda t: (t[0], t[1] or ""))
     assert got == [("a", None), ("a", "repeat"), ("a", "repeat"), ("b", "unknown_player"),
                    ("c", "no_game"), ("d", "team_not_in_game")]
+
+
+def test_quarantine_shuffles_whole_lines_once(spark):
+    data = LandedData(spark, tables_dir("sf0.001"))
+    rows = audits.classify_box_lines(*[data.read(name) for name in ("box_scores", "game_log", "players")])
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    lines = plan.toString().splitlines()
+    # One shuffle by game; the other follows only where unknown players are too many to broadcast.
+    assert sum("Exchange hashpartitioning(_gid" in line for line in lines) == 2
+    assert not any("Exchange hashpartitioning" in line and "COMMENT" in line for line in lines)
