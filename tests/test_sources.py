@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtside.operators.reshape import append_by_name, cast_present_columns
 from courtside.sources.catalog import Warehouse, register_parquet_datasets
 from courtside.sources.csv_files import load_seed_directory, read_csv, write_csv
-from courtside.sources.json_records import parse_json_records
+from courtside.sources.json_records import parse_json_records, read_json_records, write_json_records
 
 
 def test_csv_round_trip_with_header(spark):
@@ -88,3 +88,11 @@ def test_warehouse_publish_keeps_old_version_on_failure(spark):
     except Exception:
         pass
     assert wh.table("t").count() == 3
+
+
+def test_json_records_are_compressed_and_keep_nulls(spark, tmp_path):
+    rows = [(1, "é"), (2, None), (None, "")]
+    path = str(tmp_path / "records")
+    write_json_records(spark.createDataFrame(rows, "a bigint, b string"), path)
+    assert {p.suffix for p in (tmp_path / "records").glob("part-*")} == {".gz"}
+    assert sorted(map(tuple, read_json_records(spark, path, "a bigint, b string").collect()), key=str) == sorted(rows, key=str)
