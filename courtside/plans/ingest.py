@@ -62,14 +62,15 @@ def normalize_box_lines(box_scores: DataFrame) -> DataFrame:
 
 
 def distinct_line_values(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of the distinct rows of ``lines``, one row for each.
+    """``columns`` (GAME_ID among them) of the distinct rows of ``lines``, one row for each.
 
     Rows that differ in other columns only are still different: those columns
-    are compared by a 128-bit hash, so that they need not be shuffled.
+    are compared by a 128-bit hash, so that they need not be shuffled. Rows are
+    shuffled by game, which a join on the game can then use.
     """
     rest = [v for c in lines.columns if c not in columns for v in (F.col(c).isNull(), F.col(c))]
     marks = [F.xxhash64(F.lit(seed), *rest).alias(f"_mark{seed}") for seed in (1, 2)]
-    return lines.select(*columns, *marks).dropDuplicates().select(*columns)
+    return lines.select(*columns, *marks).repartition("GAME_ID").dropDuplicates().select(*columns)
 
 
 def published_line_values(box_scores: DataFrame, game_ids: DataFrame, columns: list[str]) -> DataFrame:

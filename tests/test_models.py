@@ -74,3 +74,15 @@ def test_player_game_fact_shuffles_no_other_line_columns(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         sums = [line for line in plan.splitlines() if "HashAggregate(keys" in line and "_mark1" in line]
         assert sums and not any("COMMENT" in line or "TEAM_CITY" in line for line in sums)
+
+
+def test_player_game_fact_shuffles_lines_once(spark):
+    data = warehouse.LandedData(spark, tables_dir("sf0.001"))
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = data.int_player_game_stats._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    # One for the lines; the games need one for versions, one for sides and one for the join.
+    assert sum("Exchange" in line for line in plan.splitlines()) == 4
