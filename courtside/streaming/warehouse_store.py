@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.reshape import pivot_sides
@@ -67,6 +67,11 @@ def game_part(game_id: str) -> Column:
     return F.coalesce(F.regexp_replace(F.substring(game_id, 1, PART_LENGTH), "[^0-9A-Za-z]", "_"), F.lit("none"))
 
 
+def by_part(rows: DataFrame, game_id: str) -> DataFrame:
+    """``rows`` with their part, shuffled so that the rows of a part lie together."""
+    return rows.withColumn(PART, game_part(game_id)).repartition(PART)
+
+
 def summed(sums: DataFrame, keys: list[str], measures: Iterable[str]) -> DataFrame:
     """Sums of several parts added up. A game lies in one part, so the numbers of games add up too."""
     counts = [f"n_{c}" for c in measures if f"n_{c}" in sums.columns]
@@ -107,12 +112,16 @@ class WarehouseStore:
             return self.spark.createDataFrame([], STORED[name])
         return self.spark.read.schema(STORED[name]).parquet(*folders)
 
-    def _write(self, state: dict, name: str, rows: DataFrame, part: Column, parts: list[str], run: str) -> DataFrame:
-        """Write ``rows`` as the new content of ``parts`` and return them as stored."""
+    def _write(self, state: dict, name: str, rows: DataFrame, part: Column, parts: list[str], run: str,
+               gathered: bool = False) -> DataFrame:
+        """Write ``rows`` as the new content of ``parts`` and return them as stored.
+
+        ``gathered`` rows of a part already lie together and are not shuffled again.
+        """
         path = f"{self.root}/{name}/{run}"
         columns = self.spark.createDataFrame([], STORED[name]).schema
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in columns], part.alias(PART))
-        typed.repartition(PART).write.partitionBy(PART).parquet(path)
+        (typed if gathered else typed.repartition(PART)).write.partitionBy(PART).parquet(path)
         filled = {folder.removeprefix(f"{PART}=") for folder, _ in list_objects(self.spark, path)}
         state.update({(name, p): (self.number, run if p in filled else None, 0) for p in parts})
         return self._read(state, name, parts)
@@ -171,22 +180,24 @@ class WarehouseStore:
         known = self._read(state, "lines", parts).drop("published")
         if lines is None and not any((("lines", p) in state) for p in parts):
             return
-        merged = (known if lines is None else known.unionByName(lines)).dropDuplicates()
-        ids = games.select("GAME_ID", F.lit(True).alias("found"))
-        flagged = merged.join(ids, "GAME_ID", "left").withColumn("published", F.col("found").isNotNull())
-        stored = self._write(state, "lines", flagged, game_part("GAME_ID"), parts, run)
+        # Whole lines are shuffled once, by part, together with the ids of its games: a join would shuffle them again.
+        found = games.where("GAME_ID IS NOT NULL").select("GAME_ID", F.lit(True).alias("found"))
+        rows = (known if lines is None else known.unionByName(lines)).unionByName(found, allowMissingColumns=True)
+        published = F.max("found").over(Window.partitionBy(PART, "GAME_ID")).isNotNull()
+        flagged = by_part(rows, "GAME_ID").dropDuplicates().withColumn("published", published).where("found IS NULL")
+        stored = self._write(state, "lines", flagged, F.col(PART), parts, run, gathered=True)
         if not any(("games", p) in state for p in parts):
             return
         stats = models.int_player_game_stats(stored.where("published"), models.games_union(games.where("NOT conflict")))
         fact = self._write(state, "fct_player_games", models.fct_player_games(stats), game_part("game_id"), parts, run)
-        keyed = fact.withColumn(PART, game_part("game_id"))
+        keyed = by_part(fact.select("game_id", "season_id", "player_id", "team_id", "is_30_plus", *SUMS), "game_id")
         by_player = [PART, "season_id", "player_id"]
+        measures = [F.count_distinct("game_id").alias("games"), F.sum("is_30_plus").alias("is_30_plus"),
+                    *[F.sum(c).alias(c) for c in SUMS], *[F.count(c).alias(f"n_{c}") for c in SUMS]]
         # A player's games over all teams are counted apart, as one game may hold lines for two teams.
-        sums = keyed.groupingSets([by_player, [*by_player, "team_id"]], *by_player, "team_id").agg(
-            (F.grouping("team_id") == 1).alias("whole"), F.count_distinct("game_id").alias("games"),
-            F.sum("is_30_plus").alias("is_30_plus"), *[F.sum(c).alias(c) for c in SUMS],
-            *[F.count(c).alias(f"n_{c}") for c in SUMS])
-        self._write(state, "player_sums", sums, F.col(PART), parts, run)
+        whole = keyed.groupBy(*by_player).agg(F.lit(None).alias("team_id"), F.lit(True).alias("whole"), *measures)
+        per_team = keyed.groupBy(*by_player, "team_id").agg(F.lit(False).alias("whole"), *measures)
+        self._write(state, "player_sums", whole.unionByName(per_team), F.col(PART), parts, run, gathered=True)
 
     # -- output ------------------------------------------------------------------
     def table(self, name: str) -> DataFrame:

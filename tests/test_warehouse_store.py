@@ -113,3 +113,17 @@ def test_what_fails_the_full_build_fails_here(spark):
     with pytest.raises(Exception, match="clock"):
         apply(store, spark, ([], [bad]))
     assert store.table("players_fact").count() == 0
+
+
+def test_refresh_shuffles_whole_lines_once(spark):
+    plans = {}
+
+    class Watched(WarehouseStore):
+        def _write(self, state, name, rows, *rest, **how):
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString(), how.get("gathered", False)
+            return super()._write(state, name, rows, *rest, **how)
+
+    games, lines = landed()[0]
+    Watched(spark, tempfile.mkdtemp()).refresh(spark.createDataFrame(games, GAME_LOG_DDL), spark.createDataFrame(lines, BOX_SCORES_DDL))
+    plan, gathered = plans["lines"]
+    assert gathered and sum("Exchange" in line for line in plan.splitlines()) == 1
