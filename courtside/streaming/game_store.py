@@ -62,27 +62,31 @@ class GameStore:
 
     def merge(self, landed_rows: DataFrame) -> list[int]:
         """Fold landed game rows into the store; returns the seasons whose games may have changed."""
-        part = F.substring("GAME_ID", 1, PART_LENGTH)
+        part, season = F.substring("GAME_ID", 1, PART_LENGTH).alias(PART), decode_season_id("SEASON_ID").alias("season")
         typed = ingest.typed_game_rows(landed_rows)
-        touched = sorted(r[0] for r in typed.select(part).distinct().collect())
+        landed = typed.select(part, season).distinct().collect()
+        touched, seasons = sorted({r[PART] for r in landed}), {r["season"] for r in landed}
         if not touched:
             return []
         commits = self._commits()
         known = {p: commits[p] for p in touched if p in commits}
-        rows = self._read("versions", known).unionByName(typed) if known else typed
+        rows = typed
+        if known:
+            stored = self._read("versions", known)
+            seasons |= {r["season"] for r in stored.select(season).distinct().collect()}
+            rows = stored.unionByName(typed)
         run = run_token()
         versions, games = (f"{self.root}/{kind}/{run}" for kind in ("versions", "games"))
-        (newest_rows(rows, ["GAME_ID", "TEAM_ID"], "landed_at").withColumn(PART, part)
-         .repartition(PART).write.partitionBy(PART).parquet(versions))
+        # The rows of a part are shuffled together, which then also holds for the rows of a game.
+        (newest_rows(rows.withColumn(PART, part).repartition(PART), [PART, "GAME_ID", "TEAM_ID"], "landed_at")
+         .write.partitionBy(PART).parquet(versions))
         merged = self.spark.read.schema(typed.schema).parquet(versions)
-        conflicts = merged.groupBy("GAME_ID", "TEAM_ID").count().groupBy("GAME_ID").agg(
-            (F.max("count") > 1).alias("tied"))
-        (pivot_sides(merged, "GAME_ID", GAME_SIDE_COLUMNS).join(conflicts, "GAME_ID")
-         .withColumn("conflict", F.col("tied") | (F.col("_rows") > 1)).drop("tied", "_rows")
+        # Tied rows of a team stand on one side, or on both sides as the same team.
+        conflict = (F.col("_rows") > 1) | F.coalesce(F.col("TEAM_ID_AG") == F.col("TEAM_ID_HG"), F.lit(False))
+        (pivot_sides(merged, "GAME_ID", GAME_SIDE_COLUMNS).withColumn("conflict", conflict).drop("_rows")
          .withColumn(PART, part).repartition(PART).write.partitionBy(PART).parquet(games))
-        seasons = rows.select(decode_season_id(F.col("SEASON_ID"))).distinct().collect()
         self._commit(commits, run, touched)
-        return sorted(r[0] for r in seasons if r[0] is not None)
+        return sorted(s for s in seasons if s is not None)
 
     # -- batches with a ledger ------------------------------------------------
     def applied(self, batch_id: str) -> bool:

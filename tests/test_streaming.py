@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators.versions import newest_rows
 from courtside.plans import ingest
 from courtside.schemas import BOX_SCORES_DDL, GAME_LOG_DDL, ddl_columns
 from courtside.streaming import streams
@@ -168,3 +169,17 @@ def test_store_without_regular_season_rows_is_empty(spark):
     assert store.merge(spark.createDataFrame(rows, GAME_LOG_DDL)) == []
     assert store.games().count() == 0
     assert store.games().columns[:2] == ["GAME_ID", "SEASON_ID_AG"]
+
+
+def test_merge_shuffles_game_rows_once_to_find_the_newest(spark, monkeypatch):
+    plans = []
+
+    def watched(*args):
+        newest = newest_rows(*args)
+        plans.append(newest._jdf.queryExecution().executedPlan().toString())
+        return newest
+
+    monkeypatch.setattr("courtside.streaming.game_store.newest_rows", watched)
+    store = GameStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.merge(spark.createDataFrame(rows_batches()[0], GAME_LOG_DDL))
+    assert [plan.count("Exchange") for plan in plans] == [1] and "hashpartitioning(part" in plans[0]
