@@ -160,8 +160,10 @@ class WarehouseStore:
         if typed is None:
             return self._read(state, "games", parts)
         part = game_part("GAME_ID")
-        rows = self._read(state, "versions", parts).unionByName(typed)
-        versions = self._write(state, "versions", newest_rows(rows, ["GAME_ID", "TEAM_ID"], "landed_at"), part, parts, run)
+        # The rows of a part are shuffled together first, so that the versions of a game need no shuffle of their own.
+        rows = by_part(self._read(state, "versions", parts).unionByName(typed), "GAME_ID")
+        newest = newest_rows(rows, [PART, "GAME_ID", "TEAM_ID"], "landed_at")
+        versions = self._write(state, "versions", newest, F.col(PART), parts, run, gathered=True)
         # Tied rows of a team stand on one side, or on both sides as the same team.
         conflict = (F.col("_rows") > 1) | F.coalesce(F.col("TEAM_ID_AG") == F.col("TEAM_ID_HG"), F.lit(False))
         wide = pivot_sides(versions, "GAME_ID", GAME_SIDE_COLUMNS).withColumn("conflict", conflict)

@@ -127,3 +127,22 @@ def test_refresh_shuffles_whole_lines_once(spark):
     Watched(spark, tempfile.mkdtemp()).refresh(spark.createDataFrame(games, GAME_LOG_DDL), spark.createDataFrame(lines, BOX_SCORES_DDL))
     plan, gathered = plans["lines"]
     assert gathered and sum("Exchange" in line for line in plan.splitlines()) == 1
+
+
+def written_plans(spark, games=None, lines=None):
+    """For each table that a batch writes: its plan, and whether its rows are shuffled no more."""
+    plans = {}
+
+    class Watched(WarehouseStore):
+        def _write(self, state, name, rows, *rest, **how):
+            plans[name] = rows._jdf.queryExecution().executedPlan().toString(), how.get("gathered", False)
+            return super()._write(state, name, rows, *rest, **how)
+
+    Watched(spark, tempfile.mkdtemp()).refresh(games and spark.createDataFrame(games, GAME_LOG_DDL),
+                                               lines and spark.createDataFrame(lines, BOX_SCORES_DDL))
+    return plans
+
+
+def test_refresh_shuffles_game_rows_once_to_find_the_newest(spark):
+    plan, gathered = written_plans(spark, games=landed()[0][0])["versions"]
+    assert gathered and plan.count("Exchange") == 1
