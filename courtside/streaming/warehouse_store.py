@@ -113,8 +113,8 @@ class WarehouseStore:
         return self.spark.read.schema(STORED[name]).parquet(*folders)
 
     def _write(self, state: dict, name: str, rows: DataFrame, part: Column, parts: list[str], run: str,
-               gathered: bool = False) -> DataFrame:
-        """Write ``rows`` as the new content of ``parts`` and return them as stored.
+               gathered: bool = False) -> None:
+        """Write ``rows`` as the new content of ``parts``, to be read with ``_read``.
 
         ``gathered`` rows of a part already lie together and are not shuffled again.
         """
@@ -124,7 +124,6 @@ class WarehouseStore:
         (typed if gathered else typed.repartition(PART)).write.partitionBy(PART).parquet(path)
         filled = {folder.removeprefix(f"{PART}=") for folder, _ in list_objects(self.spark, path)}
         state.update({(name, p): (self.number, run if p in filled else None, 0) for p in parts})
-        return self._read(state, name, parts)
 
     def _commit(self, state: dict) -> None:
         rows = [(n, run, name, part, unsettled) for (name, part), (n, run, unsettled) in state.items() if n == self.number]
@@ -159,16 +158,16 @@ class WarehouseStore:
         """The newest versions, the wide games and the sums per team of ``parts``."""
         if typed is None:
             return self._read(state, "games", parts)
-        part = game_part("GAME_ID")
         # The rows of a part are shuffled together first, so that the versions of a game need no shuffle of their own.
         rows = by_part(self._read(state, "versions", parts).unionByName(typed), "GAME_ID")
         newest = newest_rows(rows, [PART, "GAME_ID", "TEAM_ID"], "landed_at")
-        versions = self._write(state, "versions", newest, F.col(PART), parts, run, gathered=True)
+        self._write(state, "versions", newest, F.col(PART), parts, run, gathered=True)
         # Tied rows of a team stand on one side, or on both sides as the same team.
         conflict = (F.col("_rows") > 1) | F.coalesce(F.col("TEAM_ID_AG") == F.col("TEAM_ID_HG"), F.lit(False))
-        wide = pivot_sides(versions, "GAME_ID", GAME_SIDE_COLUMNS).withColumn("conflict", conflict)
-        games = self._write(state, "games", wide, part, parts, run)
-        for r in games.where("conflict").groupBy(part.alias(PART)).count().collect():
+        wide = pivot_sides(self._read(state, "versions", parts), "GAME_ID", GAME_SIDE_COLUMNS).withColumn("conflict", conflict)
+        self._write(state, "games", wide, game_part("GAME_ID"), parts, run)
+        games = self._read(state, "games", parts)
+        for r in games.where("conflict").groupBy(game_part("GAME_ID").alias(PART)).count().collect():
             state["games", r[PART]] = (*state["games", r[PART]][:2], r["count"])
         sides = models.games_union(games.where("NOT conflict")).where("team_id IS NOT NULL")
         sums = sides.groupBy(game_part("game_id").alias(PART), "season_id", "team_id", "team_name").agg(
@@ -182,16 +181,21 @@ class WarehouseStore:
         known = self._read(state, "lines", parts).drop("published")
         if lines is None and not any((("lines", p) in state) for p in parts):
             return
+        rows = known if lines is None else known.unionByName(lines)
+        if not any(("games", p) in state for p in parts):
+            unmatched = by_part(rows, "GAME_ID").dropDuplicates().withColumn("published", F.lit(False))
+            self._write(state, "lines", unmatched, F.col(PART), parts, run, gathered=True)
+            return
         # Whole lines are shuffled once, by part, together with the ids of its games: a join would shuffle them again.
         found = games.where("GAME_ID IS NOT NULL").select("GAME_ID", F.lit(True).alias("found"))
-        rows = (known if lines is None else known.unionByName(lines)).unionByName(found, allowMissingColumns=True)
+        rows = rows.unionByName(found, allowMissingColumns=True)
         published = F.max("found").over(Window.partitionBy(PART, "GAME_ID")).isNotNull()
         flagged = by_part(rows, "GAME_ID").dropDuplicates().withColumn("published", published).where("found IS NULL")
-        stored = self._write(state, "lines", flagged, F.col(PART), parts, run, gathered=True)
-        if not any(("games", p) in state for p in parts):
-            return
-        stats = models.int_player_game_stats(stored.where("published"), models.games_union(games.where("NOT conflict")))
-        fact = self._write(state, "fct_player_games", models.fct_player_games(stats), game_part("game_id"), parts, run)
+        self._write(state, "lines", flagged, F.col(PART), parts, run, gathered=True)
+        published = self._read(state, "lines", parts).where("published")
+        stats = models.int_player_game_stats(published, models.games_union(games.where("NOT conflict")))
+        self._write(state, "fct_player_games", models.fct_player_games(stats), game_part("game_id"), parts, run)
+        fact = self._read(state, "fct_player_games", parts)
         keyed = by_part(fact.select("game_id", "season_id", "player_id", "team_id", "is_30_plus", *SUMS), "game_id")
         by_player = [PART, "season_id", "player_id"]
         measures = [F.count_distinct("game_id").alias("games"), F.sum("is_30_plus").alias("is_30_plus"),

@@ -143,6 +143,11 @@ def written_plans(spark, games=None, lines=None):
     return plans
 
 
+def test_lines_without_games_are_not_matched_with_games(spark):
+    plan, gathered = written_plans(spark, lines=landed()[0][1])["lines"]
+    assert gathered and plan.count("Exchange") == 1 and "Window" not in plan
+
+
 def test_refresh_shuffles_game_rows_once_to_find_the_newest(spark):
     plan, gathered = written_plans(spark, games=landed()[0][0])["versions"]
     assert gathered and plan.count("Exchange") == 1
